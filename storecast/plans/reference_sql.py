@@ -15,6 +15,14 @@ NANOS_TO_TS = (
 SECONDS_TO_TS = "make_timestamp(CAST({x} AS BIGINT) * 1000000)"
 
 
+# True for a number that is not NaN (by its text, which also catches NaN payloads).
+NOT_NAN = "lower(CAST({x} AS VARCHAR)) NOT LIKE '%nan%'"
+
+
+def not_nan(x: str) -> str:
+    return NOT_NAN.format(x=x)
+
+
 def nanos_ts(x: str) -> str:
     return NANOS_TO_TS.format(x=x)
 

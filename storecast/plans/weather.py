@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions.time import epoch_nanos_to_ntz, to_whole_second_ntz
+from storecast.plans import reference_sql as _R
 from storecast.sources.external import external_table
 from storecast.sources.landed import read_landed
 from storecast.tables import WEATHER
@@ -156,3 +157,65 @@ __all__ = [
     "run_completeness",
     "weather_monthly_summary",
 ]
+
+
+def raw_weather_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return raw_weather(landed_weather(spark, landing))
+
+
+# Coordinates of the location the coordinate filter selects (Berlin).
+FILTER_LATITUDE = 52.52
+FILTER_LONGITUDE = 13.41
+
+
+def filter_by_coordinates_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return filter_by_coordinates(raw_weather(landed_weather(spark, landing)), FILTER_LATITUDE, FILTER_LONGITUDE)
+
+
+def weather_run_completeness_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return run_completeness(landed_weather(spark, landing))
+
+
+def latest_weather_run_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return latest_weather_run(landed_weather(spark, landing))
+
+
+def weather_monthly_summary_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return weather_monthly_summary(latest_weather_run(landed_weather(spark, landing)))
+
+
+def union_locations_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return location_files(landed_weather(spark, landing))
+
+
+
+RAW_WEATHER_SQL = _R.RAW_WEATHER
+FILTER_BY_COORDINATES_SQL = f"SELECT * FROM ({_R.RAW_WEATHER}) WHERE latitude = 52.52 AND longitude = 13.41"
+_RUNS = f"""
+WITH d AS (
+  SELECT *, regexp_extract(file_name, '_weather_data_(\\d{{4}}-\\d{{2}}-\\d{{2}}_\\d{{2}}-\\d{{2}}-\\d{{2}})\\.parquet$', 1) AS run_stamp,
+         CAST({_R.nanos_ts('date')} AS DATE) AS day
+  FROM weather_daily),
+n AS (SELECT count(DISTINCT location) AS n FROM weather_daily),
+r AS (
+  SELECT run_stamp, count(DISTINCT file_name) AS files, count(DISTINCT location) AS locations,
+         count(DISTINCT date) AS days, count(*) AS rows,
+         count(DISTINCT CASE WHEN day BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' THEN location || '|' || day END)
+           = (SELECT n FROM n) * 701 AS complete
+  FROM d WHERE run_stamp <> '' GROUP BY run_stamp)"""
+WEATHER_RUN_COMPLETENESS_SQL = _RUNS + "\nSELECT * FROM r"
+LATEST_WEATHER_RUN_SQL = _RUNS + f"""
+SELECT w.* EXCLUDE (file_name) FROM ({_R.RAW_WEATHER.replace("FROM weather_daily", ", file_name FROM weather_daily")}) w
+WHERE w.file_name = (SELECT 'all_weather_data_' || max(run_stamp) || '.parquet' FROM r
+                     WHERE complete AND 'all_weather_data_' || run_stamp || '.parquet' IN (SELECT file_name FROM weather_daily))"""
+WEATHER_MONTHLY_SUMMARY_SQL = f"""
+SELECT location_name, CAST(date_trunc('month', date_col) AS DATE) AS month, count(*) AS days,
+       avg(CASE WHEN {_R.not_nan('temperature_2m_mean')} THEN temperature_2m_mean END) AS mean_temp,
+       sum(CASE WHEN {_R.not_nan('sunshine_duration')} THEN sunshine_duration END) / 3600.0 AS sunshine_hours,
+       count(*) FILTER (WHERE {_R.not_nan('weather_code')} AND weather_code >= 51) AS wet_days
+FROM ({LATEST_WEATHER_RUN_SQL})
+GROUP BY ALL"""
+UNION_LOCATIONS_SQL = """
+SELECT * EXCLUDE (file_name) FROM weather_daily
+WHERE regexp_full_match(file_name, '(.+)_weather_data_\\d{4}-\\d{2}-\\d{2}_\\d{2}-\\d{2}-\\d{2}\\.parquet')
+  AND NOT starts_with(file_name, 'all_weather_data_')"""
