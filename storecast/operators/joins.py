@@ -36,13 +36,14 @@ def join_small_side(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (null keys never match).
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).  The small
+    ``how`` is ``inner``, ``left`` (rows of ``big`` are kept), ``left_semi``
+    or ``left_anti``.  The small
     side is broadcast only after its row count is checked; beyond the bound the
     join is salted on a hash of the whole big-side row, which is deterministic,
     so recomputed tasks after an executor loss give the same rows.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("join_small_side supports inner and left joins")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"join_small_side does not support {how} joins")
     if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), list(keys), how)
     salt = "_salt"
