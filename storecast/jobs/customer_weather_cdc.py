@@ -11,6 +11,7 @@ previous version in place and a replayed run changes nothing but null-key rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -19,13 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storecast.functions.numeric import round_half_away_to_long
-from storecast.operators.merge import check_unique_source, merge, merge_inserts, merge_updates
+from storecast.operators.merge import (
+    DuplicateSourceKeyError,
+    check_unique_source,
+    merge,
+    merge_inserts,
+    merge_updates,
+)
 from storecast.plans.customer_weather import CDC_SOURCE_COLUMNS, customer_weather_all
 from storecast.plans.raw import raw_customers, raw_customers_next
 from storecast.plans.weather import COMBINED_FILE_REGEX, STAMP_REGEX, full_match, landed_weather, raw_weather
 from storecast.session import new_run_dir
 from storecast.sinks.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 DEFAULT_KEYS = ("customer_id", "weather_date", "location")
 
 CDC_SCHEMA = T.StructType(
@@ -68,7 +77,7 @@ def cdc_source(customers: DataFrame, weather: DataFrame) -> DataFrame:
     The fingerprint is taken while the weather code is still the float read
     from the file; the stored code is that float rounded half away from zero.
     """
-    rows = customer_weather_all(customers, weather).distinct()
+    rows = customer_weather_all(customers, weather, distinct_rows=True)
     return rows.withColumn("weather_code", round_half_away_to_long(F.col("weather_code"), T.DoubleType()))
 
 
@@ -103,6 +112,25 @@ class CustomerWeatherCdc:
         finally:
             source.unpersist()
 
+    def try_run(
+        self,
+        customers: DataFrame,
+        weather: DataFrame,
+        clock: dt.datetime,
+        batch_key: str | None = None,
+        before_commit: Callable[[str], None] | None = None,
+    ) -> int | None:
+        """Like :meth:`run`, but a source with duplicate keys only fails this run.
+
+        The rejected run is logged and leaves the table unchanged; returns the
+        committed version, or ``None`` when the run was rejected.
+        """
+        try:
+            return self.run(customers, weather, clock, batch_key=batch_key, before_commit=before_commit)
+        except DuplicateSourceKeyError as err:
+            log.error("change run at %s rejected: %s", clock, err)
+            return None
+
 
 def _sources(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
     weather = latest_combined_run(landed_weather(spark, landing))
@@ -112,17 +140,26 @@ def _sources(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _after_first_run(spark: SparkSession, first: DataFrame) -> DataFrame:
+    """The table after the first run; a rejected first run leaves it empty."""
     empty = spark.createDataFrame([], CDC_SCHEMA)
-    check_unique_source(first, DEFAULT_KEYS)
+    try:
+        check_unique_source(first, DEFAULT_KEYS)
+    except DuplicateSourceKeyError as err:
+        log.error("first change run rejected: %s", err)
+        return empty
     return merge(empty, first, DEFAULT_KEYS, FIRST_RUN, CDC_SOURCE_COLUMNS)
 
 
 def customer_weather_cdc_job_from_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """Two committed runs (first extract, then the next) into a fresh table."""
+    """Two runs (first extract, then the next) into a fresh table.
+
+    A run whose source repeats a key is rejected and leaves the table as it
+    was; the other run still applies.
+    """
     job = CustomerWeatherCdc(spark, new_run_dir(spark, "customer_weather_cdc"))
-    weather_rows = landed_weather(spark, landing)
-    job.run(raw_customers(spark, landing), latest_combined_run(weather_rows), FIRST_RUN)
-    job.run(raw_customers_next(spark, landing), latest_combined_run(weather_rows), SECOND_RUN)
+    weather = latest_combined_run(landed_weather(spark, landing))
+    job.try_run(raw_customers(spark, landing), weather, FIRST_RUN)
+    job.try_run(raw_customers_next(spark, landing), weather, SECOND_RUN)
     return job.read()
 
 

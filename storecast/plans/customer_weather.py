@@ -39,12 +39,16 @@ CDC_SOURCE_COLUMNS = [
 ]
 
 
-def _join_on_day(customers: DataFrame, weather: DataFrame) -> DataFrame:
+def _join_on_day(customers: DataFrame, weather: DataFrame, distinct_rows: bool = False) -> DataFrame:
     c = customers.select(
         "customer_id", "city", "country", "postal_code", "card_number", "updated_at",
         F.to_date("updated_at").alias("_day"),
     ).where(F.col("_day").isNotNull())
     w = weather.withColumnRenamed("date_col", "weather_date").withColumn("_day", F.to_date("weather_date"))
+    if distinct_rows:
+        # Distinct inputs give a distinct join, so repeats are removed before the
+        # join multiplies them by the number of locations.
+        c, w = c.distinct(), w.distinct()
     return join_small_side(c, w, ["_day"], "inner").drop("_day")
 
 
@@ -56,9 +60,12 @@ def customer_weather_city(
     return _join_on_day(customers, city).select(*CITY_COLUMNS)
 
 
-def customer_weather_all(customers: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each customer next to every location's weather on that day, fingerprinted."""
-    joined = _join_on_day(customers, weather).select(
+def customer_weather_all(customers: DataFrame, weather: DataFrame, distinct_rows: bool = False) -> DataFrame:
+    """Each customer next to every location's weather on that day, fingerprinted.
+
+    With ``distinct_rows`` exact repeated output rows appear once.
+    """
+    joined = _join_on_day(customers, weather, distinct_rows).select(
         "customer_id", "city", "country", "postal_code", "card_number", "updated_at", "weather_date",
         F.col("location_name").alias("location"),
         F.col("temperature_2m_mean").alias("weather_temp_mean"),

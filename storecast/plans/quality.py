@@ -80,3 +80,21 @@ FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join(
     f"FROM {c} c WHERE c.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} p WHERE p.{pk} = c.{fk})"
     for c, fk, p, pk in FOREIGN_KEYS
 )
+
+
+def quality_report_job(spark: SparkSession, tables: dict[str, DataFrame], report_path: str) -> DataFrame:
+    """Write the report as a table, then warn on key problems and fail on empty tables.
+
+    The report is complete and written before the gate runs, so a failed gate
+    still leaves the full report behind.
+    """
+    quality.quality_report(tables, {n: key_of(n) for n in tables}).write.mode("overwrite").parquet(report_path)
+    written = spark.read.parquet(report_path)
+    quality.enforce_gate(written.collect())
+    return written
+
+
+def quality_report_job_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    from storecast.session import new_run_dir
+
+    return quality_report_job(spark, _landed(spark, landing, GATED_TABLES), new_run_dir(spark, "quality_report"))

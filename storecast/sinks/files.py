@@ -99,12 +99,17 @@ def landed_csv_sets(spark: SparkSession, run_dir: str, schema: T.StructType) ->
 def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partitions: int | None = None) -> str:
     """Write ``df`` range-partitioned and sorted on ``cluster_by``.
 
-    Range partitioning sends each key value to exactly one file, so file key
-    ranges touch at most at a shared endpoint, and nulls sort first into one
-    file.  Readers filtering on the keys then skip files by their statistics.
+    Range partitioning keeps key ranges of files apart: two files touch at
+    most at a shared endpoint value, and nulls sort first.  A row-hash
+    tiebreaker lets one very frequent key value (or the null group) spread
+    over adjacent files instead of one task.  Readers filtering on the keys
+    then skip files by their statistics.
     """
     cols = [F.col(c).asc_nulls_first() for c in cluster_by]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    tiebreak = F.xxhash64(*df.columns)
+    ranged = (
+        df.repartitionByRange(partitions, *cols, tiebreak) if partitions else df.repartitionByRange(*cols, tiebreak)
+    )
     ranged.sortWithinPartitions(*cols).write.parquet(path)
     return path
 

@@ -159,9 +159,17 @@ def weather_api_scan(
     fetched_at: dt.datetime,
     retries: int = DEFAULT_RETRIES,
     backoff: float = DEFAULT_BACKOFF,
+    fetch_tasks: int | None = None,
 ) -> DataFrame:
-    """One raw series row per answered request."""
+    """One raw series row per answered request.
+
+    ``fetch_tasks`` spreads the requests over that many tasks (and so that
+    many concurrent HTTP sessions); by default the requests' own partitioning
+    is kept.
+    """
     names = [f.name for f in SERIES_SCHEMA.fields]
+    if fetch_tasks:
+        requests = requests.repartition(fetch_tasks)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()

@@ -4,7 +4,8 @@ Each extract lands as one file of typed customer rows carrying the extract's
 run clock; the stream takes one file per micro-batch, and each micro-batch is
 one run of the change job at that clock.  The table's commit log records the
 batch key with the merge, so a micro-batch retried after its commit is skipped:
-the merge and its progress are committed together.
+the merge and its progress are committed together.  An extract that repeats a
+key is rejected like a failed run: logged, with the table left unchanged.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def merge_extract_batch(job: CustomerWeatherCdc, weather: DataFrame, batch: Data
         if job.table.log.has_batch(key):
             continue
         rows = batch.where(F.col(CLOCK_COLUMN) == F.lit(clock).cast("timestamp_ntz")).drop(CLOCK_COLUMN)
-        job.run(rows, weather, clock, batch_key=key)
+        job.try_run(rows, weather, clock, batch_key=key)
 
 
 def start_customer_cdc_stream(

@@ -21,6 +21,15 @@ def data_dir(scale: str = "sf0.001") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def scales(*names: str) -> list:
+    """Test scales; ``odd`` (nulls, repeated rows and keys) is skipped where absent."""
+    out = []
+    for n in names:
+        present = (Path(os.environ["TEST_DATA_DIR"]) / n).is_dir()
+        out.append(pytest.param(n, marks=pytest.mark.skipif(not present, reason=f"no {n} tables")))
+    return out
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -7,7 +7,7 @@ from storecast.jobs import customer_weather_cdc as J
 from storecast.operators.merge import DuplicateSourceKeyError
 from storecast.plans.raw import raw_customers, raw_customers_next
 from storecast.plans.weather import landed_weather
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, scales
 
 
 @pytest.mark.parametrize(
@@ -20,9 +20,10 @@ from tests.conftest import assert_same_rows, data_dir, duck
     ],
     ids=["insert", "update", "upsert", "job"],
 )
-def test_merge_matches_reference(spark, query, sql):
-    df = query(spark, data_dir())
-    assert_same_rows(df.drop("record_hash"), duck().execute(sql).fetchall())
+@pytest.mark.parametrize("scale", scales("sf0.001", "odd"))
+def test_merge_matches_reference(spark, query, sql, scale):
+    df = query(spark, data_dir(scale))
+    assert_same_rows(df.drop("record_hash"), duck(scale).execute(sql).fetchall())
 
 
 def _job(spark, scratch):

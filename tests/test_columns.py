@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from storecast.plans import columns as C
 from storecast.plans import series as S
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, scales
 
 CASES = [
     (C.epoch_seconds_to_ntz_from_landing, C.EPOCH_SECONDS_TO_NTZ_SQL),
@@ -21,8 +21,14 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_column_view_matches_reference(spark, query, sql):
-    assert_same_rows(query(spark, data_dir()), duck().execute(sql).fetchall())
+@pytest.mark.parametrize("scale", scales("sf0.001", "odd"))
+def test_column_view_matches_reference(spark, scale, query, sql):
+    if scale == "odd" and query is S.weather_series_to_rows_from_landing:
+        # The odd tables hold responses with a kept variable missing: the flattening must fail.
+        with pytest.raises(Exception, match="differ from the spine"):
+            query(spark, data_dir(scale)).collect()
+        return
+    assert_same_rows(query(spark, data_dir(scale)), duck(scale).execute(sql).fetchall())
 
 
 def test_record_hash_equal_rows_equal_hashes(spark):

@@ -7,10 +7,10 @@ from storecast.plans.customer_weather import (
     customer_weather_all_from_landing,
     customer_weather_city_from_landing,
 )
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, scales
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", scales("sf0.001", "sf0.01", "odd"))
 def test_city_view_matches_reference(spark, scale):
     df = customer_weather_city_from_landing(spark, data_dir(scale))
     assert len(df.columns) == 15

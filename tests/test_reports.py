@@ -2,7 +2,7 @@ import pytest
 
 from storecast.plans import quality as Q
 from storecast.plans import sales as S
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, scales
 
 CASES = [
     (Q.row_count_from_landing, Q.ROW_COUNT_SQL, None),
@@ -19,7 +19,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", scales("sf0.001", "sf0.01", "odd"))
 @pytest.mark.parametrize("query, sql, digits", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference(spark, scale, query, sql, digits):
     df = query(spark, data_dir(scale))
@@ -51,3 +51,21 @@ def test_approx_keys_within_two_percent(spark):
 def test_dedup_uses_partial_group_limit(spark):
     plan = S.transactions_dedup_from_landing(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_quality_gate_writes_report_then_raises(spark, scratch):
+    from storecast.operators.quality import QualityGateError
+
+    tables = {
+        "stores": spark.createDataFrame([(1,), (1,), (2,), (None,)], "store_id long"),
+        "inventory": spark.createDataFrame([], "inventory_id long"),
+        "widgets": spark.createDataFrame([(5,)], "id long"),
+    }
+    with pytest.raises(QualityGateError, match="inventory"):
+        Q.quality_report_job(spark, tables, scratch + "/report")
+    report = {r["table"]: tuple(r)[1:] for r in spark.read.parquet(scratch + "/report").collect()}
+    assert report == {
+        "stores": ("passed", 4, 1, 2),
+        "inventory": ("failed", 0, 0, 0),
+        "widgets": ("passed", 1, 0, 0),
+    }

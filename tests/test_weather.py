@@ -1,7 +1,7 @@
 import pytest
 
 from storecast.plans import weather as W
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, scales
 
 CASES = [
     (W.raw_weather_from_landing, W.RAW_WEATHER_SQL, None),
@@ -14,8 +14,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("query, sql, digits", CASES, ids=[c[0].__name__ for c in CASES])
-def test_weather_query_matches_reference(spark, query, sql, digits):
-    assert_same_rows(query(spark, data_dir()), duck().execute(sql).fetchall(), digits)
+@pytest.mark.parametrize("scale", scales("sf0.001", "odd"))
+def test_weather_query_matches_reference(spark, scale, query, sql, digits):
+    assert_same_rows(query(spark, data_dir(scale)), duck(scale).execute(sql).fetchall(), digits)
 
 
 def test_latest_run_is_the_later_complete_combined_file(spark):
