@@ -24,7 +24,7 @@ from storecast.plans.raw import (
     raw_sales_transactions,
     raw_stores,
 )
-from storecast.plans.weather import landed_weather, latest_weather_run
+from storecast.plans.weather import LATEST_WEATHER_RUN_SQL, landed_weather, latest_weather_run
 
 
 def transactions_dedup(raw_transactions: DataFrame) -> DataFrame:
@@ -62,38 +62,60 @@ def store_locations(stores: DataFrame) -> DataFrame:
     return latest.select("store_id", loc.alias("location"))
 
 
-def daily_store_sales_weather(current: DataFrame, stores: DataFrame, latest_run: DataFrame) -> DataFrame:
-    sales = daily_store_sales(current)
-    with_location = join_small_side(sales, store_locations(stores), ["store_id"], "left")
+def store_day_weather(stores: DataFrame, latest_run: DataFrame) -> DataFrame:
+    """``store_id, day, location, temperature_2m_mean, weather_code`` per store and weather day.
+
+    Stores are matched to the weather of their city; the weather side (one run,
+    a few hundred days per location) is the broadcast candidate, so a city with
+    many stores does not pile up in one task.
+    """
     weather = latest_run.select(
         F.col("location_name").alias("location"),
         F.to_date("date_col").alias("day"),
         "temperature_2m_mean",
         "weather_code",
-        F.lit(True).alias("_weather"),
     )
-    joined = join_small_side(with_location, weather, ["location", "day"], "left")
-    return joined.select(
-        "store_id", "day", "transactions", "revenue",
-        F.when(F.col("_weather"), F.col("location")).alias("location"),
-        "temperature_2m_mean",
-        "weather_code",
+    return join_small_side(store_locations(stores), weather, ["location"], "inner")
+
+
+def daily_store_sales_weather(current: DataFrame, stores: DataFrame, latest_run: DataFrame) -> DataFrame:
+    """Daily sales per store next to the weather of the store's city that day.
+
+    Sales are aggregated to one row per store and day before any join, so the
+    join matches unique keys on both sides and no store can skew it.
+    """
+    sales = daily_store_sales(current)
+    lookup = store_day_weather(stores, latest_run)
+    return sales.join(lookup, ["store_id", "day"], "left").select(
+        "store_id", "day", "transactions", "revenue", "location", "temperature_2m_mean", "weather_code"
     )
 
 
 def product_margin_by_category(current: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, cost and margin per normalised category.
+
+    Sales are first reduced to one row per product (partial aggregation
+    absorbs best-selling products), then matched to each product's latest
+    category and cost on unique keys, then summed per category.
+    """
     ties = ["cost"] + [c for c in products.columns if c not in ("product_id", "updated_at", "cost")]
     latest = latest_per_key(products, "product_id", "updated_at", ties).select(
         "product_id", _normal_text("category").alias("category"), "cost"
     )
-    sold = current.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-    rows = join_small_side(sold, latest, ["product_id"], "inner")
-    q, p, c = F.col("quantity"), F.col("unit_price"), F.col("cost")
+    q, p = F.col("quantity"), F.col("unit_price")
+    per_product = (
+        current.where(q.isNotNull() & p.isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum(q).alias("_units"), F.sum(q * p).alias("_revenue"))
+    )
+    rows = per_product.join(latest, "product_id", "inner")
+    c = F.col("cost")
+    cost_total = F.when(c.isNotNull(), c * F.col("_units"))
     return rows.groupBy("category").agg(
-        F.sum(q).alias("units"),
-        F.sum(q * p).alias("revenue"),
-        F.sum(F.when(c.isNotNull(), q * c)).alias("cost_total"),
-        (F.sum(F.when(c.isNotNull(), q * p)) - F.sum(F.when(c.isNotNull(), q * c))).alias("margin"),
+        F.sum("_units").alias("units"),
+        F.sum("_revenue").alias("revenue"),
+        F.sum(cost_total).alias("cost_total"),
+        (F.sum(F.when(c.isNotNull(), F.col("_revenue"))) - F.sum(cost_total)).alias("margin"),
     )
 
 
@@ -212,3 +234,20 @@ WHERE o.customer_id IS NULL OR n.customer_id IS NULL
    OR o.city IS DISTINCT FROM n.city OR o.country IS DISTINCT FROM n.country
    OR o.postal_code IS DISTINCT FROM n.postal_code OR o.created_at IS DISTINCT FROM n.created_at
    OR o.updated_at IS DISTINCT FROM n.updated_at"""
+
+DAILY_STORE_SALES_WEATHER_SQL = f"""
+WITH s AS (
+  SELECT store_id, CAST(created_at AS DATE) AS day, count(*) AS transactions,
+         sum(quantity * unit_price) AS revenue
+  FROM ({TRANSACTIONS_DEDUP_SQL}) d WHERE store_id IS NOT NULL GROUP BY ALL),
+st AS (
+  SELECT store_id, replace(lower(trim(city)), ' ', '_') AS location FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY updated_at DESC NULLS LAST,
+      store_name NULLS LAST, city NULLS LAST, country NULLS LAST, latitude NULLS LAST,
+      longitude NULLS LAST, created_at NULLS LAST) AS rn
+    FROM ({R.RAW_STORES}) x WHERE store_id IS NOT NULL) WHERE rn = 1),
+w AS (
+  SELECT location_name AS location, CAST(date_col AS DATE) AS day, temperature_2m_mean, weather_code
+  FROM ({LATEST_WEATHER_RUN_SQL}))
+SELECT s.store_id, s.day, s.transactions, s.revenue, w.location, w.temperature_2m_mean, w.weather_code
+FROM s LEFT JOIN st USING (store_id) LEFT JOIN w ON w.location = st.location AND w.day = s.day"""

@@ -16,6 +16,7 @@ CASES = [
     (S.inventory_reorder_alerts_from_landing, S.INVENTORY_REORDER_ALERTS_SQL, None),
     (S.product_margin_by_category_from_landing, S.PRODUCT_MARGIN_BY_CATEGORY_SQL, 6),
     (S.snapshot_diff_from_landing, S.SNAPSHOT_DIFF_SQL, None),
+    (S.daily_store_sales_weather_from_landing, S.DAILY_STORE_SALES_WEATHER_SQL, 6),
 ]
 
 
