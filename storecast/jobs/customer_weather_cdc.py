@@ -228,7 +228,7 @@ SELECT {out} FROM {which}"""
 
 
 def _two_runs_sql(which: str) -> str:
-    from storecast.plans import reference_sql as R
+    from storecast.plans import duckdb_sql as R
 
     return CDC_TWO_RUNS_SQL_TEMPLATE.format(
         raw_weather=R.RAW_WEATHER,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storecast.functions.hashing import record_hash
 from storecast.operators.joins import join_small_side
-from storecast.plans import reference_sql as R
+from storecast.plans import duckdb_sql as R
 from storecast.plans.raw import raw_customers
 from storecast.plans.weather import filter_by_coordinates, landed_weather, raw_weather
 
@@ -94,7 +94,7 @@ FROM c JOIN w ON CAST(c.updated_at AS DATE) = CAST(w.date_col AS DATE)
 WHERE w.latitude = 52.52 AND w.longitude = 13.41
 """
 
-# The fingerprint's exact value is open, so the reference leaves it out.
+# The fingerprint's exact value is open, so the SQL statement leaves it out.
 CUSTOMER_WEATHER_ALL_SQL = f"""
 WITH c AS ({R.RAW_CUSTOMERS}), w AS ({R.RAW_WEATHER})
 SELECT c.customer_id, c.city, c.country, c.postal_code, c.card_number, c.updated_at,

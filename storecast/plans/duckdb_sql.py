@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the plans' reference queries.
+"""SQL fragments (DuckDB dialect) shared by the plans' SQL statements.
 
 Each plan module states its result once more as plain SQL, over the landed
 tables registered as views under their own names.  The tests run that SQL in

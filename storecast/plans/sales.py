@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storecast.operators.dedup import latest_per_key
 from storecast.operators.diff import snapshot_diff
 from storecast.operators.joins import join_small_side
-from storecast.plans import reference_sql as R
+from storecast.plans import duckdb_sql as R
 from storecast.plans.raw import (
     raw_customers,
     raw_customers_next,
@@ -251,3 +251,17 @@ w AS (
   FROM ({LATEST_WEATHER_RUN_SQL}))
 SELECT s.store_id, s.day, s.transactions, s.revenue, w.location, w.temperature_2m_mean, w.weather_code
 FROM s LEFT JOIN st USING (store_id) LEFT JOIN w ON w.location = st.location AND w.day = s.day"""
+
+
+def transactions_dedup_report_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Rows read, null-key rows dropped, superseded rows dropped and rows kept."""
+    from storecast.operators.dedup import dedup_report
+
+    return dedup_report(raw_sales_transactions(spark, landing), "transaction_id")
+
+
+TRANSACTIONS_DEDUP_REPORT_SQL = """
+SELECT count(*) AS input_rows, count(*) FILTER (WHERE transaction_id IS NULL) AS null_key_rows,
+       count(*) - count(*) FILTER (WHERE transaction_id IS NULL) - count(DISTINCT transaction_id) AS superseded_rows,
+       count(DISTINCT transaction_id) AS kept_rows
+FROM sale_transactions"""

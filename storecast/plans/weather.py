@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions.time import epoch_nanos_to_ntz, to_whole_second_ntz
-from storecast.plans import reference_sql as _R
+from storecast.plans import duckdb_sql as _R
 from storecast.sources.external import external_table
 from storecast.sources.landed import read_landed
 from storecast.tables import WEATHER

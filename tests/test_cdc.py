@@ -21,7 +21,7 @@ from tests.conftest import assert_same_rows, data_dir, duck, scales
     ids=["insert", "update", "upsert", "job"],
 )
 @pytest.mark.parametrize("scale", scales("sf0.001", "odd"))
-def test_merge_matches_reference(spark, query, sql, scale):
+def test_merge_matches_sql(spark, query, sql, scale):
     df = query(spark, data_dir(scale))
     assert_same_rows(df.drop("record_hash"), duck(scale).execute(sql).fetchall())
 

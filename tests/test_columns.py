@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", scales("sf0.001", "odd"))
-def test_column_view_matches_reference(spark, scale, query, sql):
+def test_column_view_matches_sql(spark, scale, query, sql):
     if scale == "odd" and query is S.weather_series_to_rows_from_landing:
         # The odd tables hold responses with a kept variable missing: the flattening must fail.
         with pytest.raises(Exception, match="differ from the spine"):

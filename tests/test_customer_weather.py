@@ -11,13 +11,13 @@ from tests.conftest import assert_same_rows, data_dir, duck, scales
 
 
 @pytest.mark.parametrize("scale", scales("sf0.001", "sf0.01", "odd"))
-def test_city_view_matches_reference(spark, scale):
+def test_city_view_matches_sql(spark, scale):
     df = customer_weather_city_from_landing(spark, data_dir(scale))
     assert len(df.columns) == 15
     assert_same_rows(df, duck(scale).execute(CUSTOMER_WEATHER_CITY_SQL).fetchall())
 
 
-def test_all_locations_matches_reference_and_hashes_are_consistent(spark):
+def test_all_locations_matches_sql_and_hashes_are_consistent(spark):
     df = customer_weather_all_from_landing(spark, data_dir())
     assert_same_rows(df.drop("record_hash"), duck().execute(CUSTOMER_WEATHER_ALL_SQL).fetchall())
     per_row = df.groupBy(*[c for c in df.columns if c != "record_hash"]).agg(F.count_distinct("record_hash").alias("n"))

@@ -21,7 +21,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
     ],
     ids=["defaults", "per_location", "combined", "csv", "snapshot"],
 )
-def test_landing_matches_reference(spark, query, sql):
+def test_landing_matches_sql(spark, query, sql):
     assert_same_rows(query(spark, data_dir()), duck().execute(sql).fetchall())
 
 

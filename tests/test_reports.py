@@ -17,12 +17,13 @@ CASES = [
     (S.product_margin_by_category_from_landing, S.PRODUCT_MARGIN_BY_CATEGORY_SQL, 6),
     (S.snapshot_diff_from_landing, S.SNAPSHOT_DIFF_SQL, None),
     (S.daily_store_sales_weather_from_landing, S.DAILY_STORE_SALES_WEATHER_SQL, 6),
+    (S.transactions_dedup_report_from_landing, S.TRANSACTIONS_DEDUP_REPORT_SQL, None),
 ]
 
 
 @pytest.mark.parametrize("scale", scales("sf0.001", "sf0.01", "odd"))
 @pytest.mark.parametrize("query, sql, digits", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, scale, query, sql, digits):
+def test_report_matches_sql(spark, scale, query, sql, digits):
     df = query(spark, data_dir(scale))
     assert_same_rows(df, duck(scale).execute(sql).fetchall(), digits)
 

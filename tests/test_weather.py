@@ -15,7 +15,7 @@ CASES = [
 
 @pytest.mark.parametrize("query, sql, digits", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", scales("sf0.001", "odd"))
-def test_weather_query_matches_reference(spark, scale, query, sql, digits):
+def test_weather_query_matches_sql(spark, scale, query, sql, digits):
     assert_same_rows(query(spark, data_dir(scale)), duck(scale).execute(sql).fetchall(), digits)
 
 

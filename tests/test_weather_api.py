@@ -30,7 +30,7 @@ def test_retries_then_succeeds_or_raises():
     assert always.calls == 6
 
 
-def test_fetch_missing_only_matches_reference(spark):
+def test_fetch_missing_only_matches_sql(spark):
     assert_same_rows(fetch_missing_only_from_landing(spark, data_dir()), duck().execute(FETCH_MISSING_ONLY_SQL).fetchall())
 
 
