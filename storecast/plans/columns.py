@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storecast.functions.hashing import record_hash
 from storecast.functions.time import epoch_nanos_to_ntz, run_stamp, timestamp_text
 from storecast.plans import duckdb_sql as R
-from storecast.plans.raw import raw_customers, raw_customers_next, raw_inventory, raw_sales_transactions
+from storecast.plans.raw import raw_customers, raw_inventory, raw_sales_transactions
 from storecast.plans.weather import epoch_seconds_report, landed_weather, weather_code_as_integer
 from storecast.sources.external import external_scan, external_table
 from storecast.sources.landed import read_landed

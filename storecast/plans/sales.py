@@ -265,3 +265,30 @@ SELECT count(*) AS input_rows, count(*) FILTER (WHERE transaction_id IS NULL) AS
        count(*) - count(*) FILTER (WHERE transaction_id IS NULL) - count(DISTINCT transaction_id) AS superseded_rows,
        count(DISTINCT transaction_id) AS kept_rows
 FROM sale_transactions"""
+
+
+# An update this many days after creation counts as a late correction.
+LATE_UPDATE_DAYS = 30
+
+
+def late_updates_by_store(current: DataFrame, days: int = LATE_UPDATE_DAYS) -> DataFrame:
+    """Per store: current transactions, how many were updated ``days`` or more after creation, and the share."""
+    lag = F.timestamp_diff("SECOND", F.col("created_at"), F.col("updated_at"))
+    late = F.count_if(lag >= F.lit(days * 86400))
+    return (
+        current.where(F.col("store_id").isNotNull())
+        .groupBy("store_id")
+        .agg(F.count("*").alias("transactions"), late.alias("late_transactions"))
+        .withColumn("late_share", F.col("late_transactions") / F.col("transactions"))
+    )
+
+
+def late_updates_by_store_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return late_updates_by_store(transactions_dedup(raw_sales_transactions(spark, landing)))
+
+
+LATE_UPDATES_BY_STORE_SQL = f"""
+SELECT store_id, count(*) AS transactions,
+       count(*) FILTER (WHERE epoch(updated_at) - epoch(created_at) >= {LATE_UPDATE_DAYS * 86400}) AS late_transactions,
+       count(*) FILTER (WHERE epoch(updated_at) - epoch(created_at) >= {LATE_UPDATE_DAYS * 86400}) / count(*) AS late_share
+FROM ({TRANSACTIONS_DEDUP_SQL}) d WHERE store_id IS NOT NULL GROUP BY store_id"""

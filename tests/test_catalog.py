@@ -15,4 +15,4 @@ def test_create_keep_reset_and_drop(spark):
     assert spark.table(name).count() == 0
     assert spark.table(name).schema == SCHEMA
     drop_table(spark, "staging", "managers_test")
-    assert not spark.catalog.tableExists("managers_test", "staging")
+    assert not spark.catalog.tableExists("staging.managers_test")

@@ -18,6 +18,7 @@ CASES = [
     (S.snapshot_diff_from_landing, S.SNAPSHOT_DIFF_SQL, None),
     (S.daily_store_sales_weather_from_landing, S.DAILY_STORE_SALES_WEATHER_SQL, 6),
     (S.transactions_dedup_report_from_landing, S.TRANSACTIONS_DEDUP_REPORT_SQL, None),
+    (S.late_updates_by_store_from_landing, S.LATE_UPDATES_BY_STORE_SQL, 9),
 ]
 
 
