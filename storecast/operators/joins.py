@@ -47,6 +47,7 @@ def join_small_side(
     if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), list(keys), how)
     salt = "_salt"
-    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
-    salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("long"))
+    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets).cast("long")))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    salted_small = small.withColumn(salt, F.explode(salts))
     return salted_big.join(salted_small, list(keys) + [salt], how).drop(salt)
