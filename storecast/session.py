@@ -46,3 +46,21 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of one job."""
     return f"{work_root(spark)}/storecast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Runtime settings that suit large inputs: adaptive execution re-plans joins
+# and partition counts from measured sizes and splits skewed join partitions.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+}
+
+
+def apply_scale_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set :data:`SCALE_SETTINGS` (and any overrides) on a session."""
+    for key, value in {**SCALE_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
