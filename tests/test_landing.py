@@ -18,8 +18,9 @@ from tests.conftest import assert_same_rows, data_dir, duck
         (L.parquet_combined_sink_from_landing, L.PARQUET_COMBINED_SINK_SQL),
         (L.csv_per_location_sink_from_landing, L.CSV_PER_LOCATION_SINK_SQL),
         (L.parquet_snapshot_sink_from_landing, L.PARQUET_SNAPSHOT_SINK_SQL),
+        (L.managed_tables_from_landing, L.MANAGED_TABLES_SQL),
     ],
-    ids=["defaults", "per_location", "combined", "csv", "snapshot"],
+    ids=["defaults", "per_location", "combined", "csv", "snapshot", "managed"],
 )
 def test_landing_matches_sql(spark, query, sql):
     assert_same_rows(query(spark, data_dir()), duck().execute(sql).fetchall())
