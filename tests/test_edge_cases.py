@@ -96,3 +96,12 @@ def test_city_join_drops_unmatched_days_and_ignores_geography(spark):
     ).select("customer_id", "city", F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("postal_code"), F.lit(None).cast("string").alias("card_number"), "updated_at")
     rows = customer_weather_city(customers, weather).collect()
     assert [(r["customer_id"], r["city"], r["location_name"]) for r in rows] == [(1, "Paris", "berlin")]
+
+
+def test_unclosed_quote_is_cut_and_malformed(spark):
+    lines = [("f", 1, 'a,"never closed,x')] + [("f", i, f"line {i}") for i in range(2, 40)]
+    df = spark.createDataFrame(lines, LINES)
+    recs = csv_records(df, False, block_lines=8, max_record_lines=10).collect()
+    assert len(recs) == 1 and recs[0]["runaway"] and recs[0]["text"].count("\n") == 9
+    parsed = split_fields(csv_records(df, False, block_lines=8, max_record_lines=10), 3).collect()
+    assert [r["field_count_ok"] for r in parsed] == [False]
