@@ -53,6 +53,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sales_by_channel_month": sales.sales_by_channel_month_from_landing,
     "inventory_reorder_alerts": sales.inventory_reorder_alerts_from_landing,
     "late_updates_by_store": sales.late_updates_by_store_from_landing,
+    "revenue_by_weather_condition": sales.revenue_by_weather_condition_from_landing,
     "stage_pattern_scan": stage.stage_pattern_scan_from_landing,
     "unclaimed_stage_files": stage.unclaimed_stage_files_from_landing,
     "record_hash": columns.record_hash_from_landing,

@@ -292,3 +292,46 @@ SELECT store_id, count(*) AS transactions,
        count(*) FILTER (WHERE epoch(updated_at) - epoch(created_at) >= {LATE_UPDATE_DAYS * 86400}) AS late_transactions,
        count(*) FILTER (WHERE epoch(updated_at) - epoch(created_at) >= {LATE_UPDATE_DAYS * 86400}) / count(*) AS late_share
 FROM ({TRANSACTIONS_DEDUP_SQL}) d WHERE store_id IS NOT NULL GROUP BY store_id"""
+
+
+# Weather codes from this value up mean drizzle, rain, snow or storms.
+WET_WEATHER_CODE = 51
+
+
+def revenue_by_weather_condition(store_days: DataFrame) -> DataFrame:
+    """Per city and weather condition: store-days, transactions, revenue and mean daily revenue.
+
+    Store-days without weather are left out.  The condition is ``wet`` for a
+    code of 51 or more, ``dry`` below, and ``unknown`` for a missing (NaN) code.
+    """
+    code = F.col("weather_code")
+    condition = (
+        F.when(F.isnan(code) | code.isNull(), F.lit("unknown"))
+        .when(code >= WET_WEATHER_CODE, F.lit("wet"))
+        .otherwise(F.lit("dry"))
+    )
+    return (
+        store_days.where(F.col("location").isNotNull())
+        .groupBy("location", condition.alias("condition"))
+        .agg(
+            F.count("*").alias("store_days"),
+            F.sum("transactions").alias("transactions"),
+            F.sum("revenue").alias("revenue"),
+            F.avg("revenue").alias("mean_daily_revenue"),
+        )
+    )
+
+
+def revenue_by_weather_condition_from_landing(spark: SparkSession, landing: str) -> DataFrame:
+    return revenue_by_weather_condition(daily_store_sales_weather_from_landing(spark, landing))
+
+
+REVENUE_BY_WEATHER_CONDITION_SQL = f"""
+SELECT location,
+       CASE WHEN NOT {R.not_nan('weather_code')} OR weather_code IS NULL THEN 'unknown'
+            WHEN weather_code >= {WET_WEATHER_CODE} THEN 'wet' ELSE 'dry' END AS condition,
+       count(*) AS store_days, sum(transactions) AS transactions, sum(revenue) AS revenue,
+       avg(revenue) AS mean_daily_revenue
+FROM ({DAILY_STORE_SALES_WEATHER_SQL}) x
+WHERE location IS NOT NULL
+GROUP BY ALL"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast.plans.customer_weather import CITY_LATITUDE, CITY_LONGITUDE
-from storecast.session import work_root
+from storecast.sinks.catalog import ensure_namespace
 from storecast.sources.landed import landed_path
 
 ANALYTICS_DB = "analytics"
@@ -51,8 +51,7 @@ JOIN (SELECT {_nanos('date')} AS date_col, latitude, longitude, location AS loca
 
 def define_city_view(spark: SparkSession, landing: str) -> str:
     """Create or replace ``analytics.customer_weather_berlyn``; returns its name."""
-    location = f"{work_root(spark)}/storecast/{ANALYTICS_DB}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ANALYTICS_DB} LOCATION '{location}'")
+    ensure_namespace(spark, ANALYTICS_DB)
     name = f"{ANALYTICS_DB}.{CITY_VIEW}"
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {city_view_sql(landing)}")
     return name

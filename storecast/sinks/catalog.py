@@ -20,7 +20,13 @@ NAMESPACES = ("staging", "raw", "analytics")
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
-    location = f"{work_root(spark)}/storecast/{name}.db"
+    """Create a namespace if missing, located under the work folder.
+
+    The folder is keyed by the application, so a session catalog that forgets
+    its tables at exit never meets the folders of an earlier application.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{work_root(spark)}/storecast/catalog-{app}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 

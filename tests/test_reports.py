@@ -19,6 +19,7 @@ CASES = [
     (S.daily_store_sales_weather_from_landing, S.DAILY_STORE_SALES_WEATHER_SQL, 6),
     (S.transactions_dedup_report_from_landing, S.TRANSACTIONS_DEDUP_REPORT_SQL, None),
     (S.late_updates_by_store_from_landing, S.LATE_UPDATES_BY_STORE_SQL, 9),
+    (S.revenue_by_weather_condition_from_landing, S.REVENUE_BY_WEATHER_CONDITION_SQL, 6),
 ]
 
 
