@@ -25,6 +25,10 @@ from storecast.sources.landed import read_landed
 from storecast.sources.weather_api import SERIES_SCHEMA, Transport, fetch_missing_only, weather_api_scan
 
 
+# Concurrent fetch tasks (and HTTP sessions) of one ingest run.
+DEFAULT_FETCH_TASKS = 8
+
+
 class ResponseStore:
     """Stored weather responses: an initial table plus committed batches."""
 
@@ -55,10 +59,17 @@ def ingest_weather(
     transport_factory: Callable[[], Transport],
     run_time: dt.datetime,
     stage_root: str,
+    fetch_tasks: int | None = DEFAULT_FETCH_TASKS,
 ) -> str:
-    """Run one ingest; returns the landed file's path."""
+    """Run one ingest; returns the landed file's path.
+
+    Missing requests are spread over ``fetch_tasks`` tasks, so that many HTTP
+    sessions fetch at once.
+    """
     missing = fetch_missing_only(requests, store.read())
-    fetched = weather_api_scan(missing, transport_factory, run_time).persist(StorageLevel.MEMORY_AND_DISK)
+    fetched = weather_api_scan(missing, transport_factory, run_time, fetch_tasks=fetch_tasks).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         new = fetched.count()
         rows = series_to_rows(store.read().unionByName(fetched))
