@@ -107,8 +107,9 @@ class CustomerWeatherCdc:
         source = cdc_source(customers, weather).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             check_unique_source(source, self.keys)
-            merged = merge(self.table.read(), source, self.keys, clock, CDC_SOURCE_COLUMNS)
-            return self.table.commit(merged, batch_key=batch_key, before_commit=before_commit)
+            target, base = self.table.read_with_version()
+            merged = merge(target, source, self.keys, clock, CDC_SOURCE_COLUMNS)
+            return self.table.commit(merged, batch_key=batch_key, before_commit=before_commit, base_version=base)
         finally:
             source.unpersist()
 

@@ -58,6 +58,10 @@ class CommitLog:
         self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Raised when another writer committed after this run read the table."""
+
+
 class VersionedTable:
     """A table whose every commit is a complete new version."""
 
@@ -73,27 +77,39 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The last committed version; an empty table before the first commit."""
+        return self.read_with_version()[0]
+
+    def read_with_version(self) -> tuple[DataFrame, int]:
+        """The last committed version and its number (0 before the first commit)."""
         latest = self.log.latest()
         if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest["path"])
+            return self.spark.createDataFrame([], self.schema), 0
+        return self.spark.read.schema(self.schema).parquet(latest["path"]), int(latest["version"])
 
     def commit(
         self,
         df: DataFrame,
         batch_key: str | None = None,
         before_commit: Callable[[str], None] | None = None,
+        base_version: int | None = None,
     ) -> int:
         """Write ``df`` as the next version and log it; returns the version.
 
         ``before_commit`` runs after the data is written and before the log
         entry, for callers that must do more work inside the same commit.
+        ``base_version`` is the version ``df`` was computed from; if another
+        writer has committed since, the commit is refused.
         """
-        version = self.current_version() + 1
+        current = self.current_version()
+        if base_version is not None and current != base_version:
+            raise ConcurrentCommitError(f"table moved from version {base_version} to {current}")
+        version = current + 1
         path = f"{self.root}/data/v{version:010d}-{uuid.uuid4().hex[:8]}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         if before_commit is not None:
             before_commit(path)
         written = self.spark.read.parquet(path).count()
+        if base_version is not None and self.current_version() != base_version:
+            raise ConcurrentCommitError(f"table moved past version {base_version} while writing")
         self.log.append(version, path, batch_key, written)
         return version

@@ -83,3 +83,16 @@ def test_null_target_hash_is_never_updated(spark):
     source = spark.createDataFrame([(1, "b", "h1"), (None, "c", "h2")], "k long, v string, record_hash string")
     out = merge(target, source, ["k"], dt.datetime(2025, 2, 1), cols).orderBy("v").collect()
     assert [(r["k"], r["v"], r["cdc_operation"]) for r in out] == [(1, "a", "INSERT"), (None, "c", "INSERT")]
+
+
+def test_commit_refuses_a_moved_table(spark, scratch):
+    from storecast.sinks.versioned import ConcurrentCommitError, VersionedTable
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    table = VersionedTable(spark, scratch + "/t", schema)
+    _, base = table.read_with_version()
+    table.commit(spark.createDataFrame([(1,)], schema))
+    with pytest.raises(ConcurrentCommitError):
+        table.commit(spark.createDataFrame([(2,)], schema), base_version=base)
+    assert [r["k"] for r in table.read().collect()] == [1]
