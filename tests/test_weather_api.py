@@ -67,3 +67,13 @@ def test_scan_builds_series_rows(spark):
     rows = weather_api_scan(requests, FakeArchive, dt.datetime(2025, 3, 1)).collect()
     assert len(rows) == 3 and rows[0]["time_end"] - rows[0]["time"] == 2 * 86400
     assert rows[0]["weather_code"] == "[1.5, null]"
+
+
+def test_request_table_asks_for_every_variable(spark):
+    from storecast.sources.weather_api import REQUEST_COLUMNS, request_table
+
+    df = request_table(spark, [("berlin", 52.52, 13.41), ("paris", 48.85, 2.35)], dt.date(2023, 1, 1), dt.date(2024, 12, 1), "Europe/London")
+    rows = df.orderBy("name").collect()
+    assert [r["name"] for r in rows] == ["berlin", "paris"]
+    assert rows[0]["daily"].split(",") == DAILY_VARIABLES
+    assert set(REQUEST_COLUMNS) <= set(df.columns) and "requested_at" in df.columns
