@@ -232,10 +232,14 @@ def read_ranks(rank_file: str) -> bytes:
         return f.read()
 
 
+def rank_table(rank_lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 @lru_cache(2)
 def encoder_of(rank_lines: bytes) -> TextEncoder:
     """An encoder, kept by each Python worker for its later tasks."""
-    return TextEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())})
+    return TextEncoder(rank_table(rank_lines))
 
 
 def encoded_digests(rank_lines: bytes):
