@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_reader_settings(spark: SparkSession) -> None:
@@ -30,7 +30,7 @@ def work_root(spark: SparkSession) -> str:
     fresh temporary folder is created and registered.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
@@ -39,8 +39,13 @@ def work_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="storecast-")
     sc.setCheckpointDir(root)
-    sc.getConf().set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The DataFrame's rows, written once to the shared folder and read from there."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
