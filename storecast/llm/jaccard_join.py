@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm.components import connected_components
+from storecast.llm.id_bitmap import bit_of, bitmap_of, marked
 from storecast.session import checkpointed
 
 ORDERS = 3
@@ -65,8 +67,8 @@ class Shingler(dict):
         width = min(self.width, len(words))
         joined = np.full(len(words) - width + 1, width, np.uint64)
         for i in range(width):
-            joined = mix(joined + hashes[i : len(words) - width + 1 + i])
-        return np.unique(joined)
+            joined = joined * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(words) - width + 1 + i]
+        return np.unique(mix(joined))
 
 
 def summarise(width: int):
@@ -97,35 +99,62 @@ def summarise(width: int):
     return run
 
 
-def prefixes(width: int, percent: int, popular: np.ndarray, counts: np.ndarray):
-    """Per document its prefix n-grams under the first order, and hashes of those under the others."""
+@dataclass(frozen=True)
+class Orders:
+    """Several total orders of all n-grams: rarely seen ones first, ties by a hash of each order's own."""
+
+    popular: np.ndarray  # sorted n-grams that many documents share
+    counts: np.ndarray
+
+    def prefix(self, ngrams: np.ndarray, percent: int, order: int) -> np.ndarray:
+        """The first n-grams of a set: one more than a set can lack of those of another that is alike enough."""
+        size = len(ngrams)
+        if not size:
+            return ngrams
+        rank = mix(ngrams + np.uint64(order)) >> np.uint64(16)
+        if len(self.popular):
+            at = np.minimum(np.searchsorted(self.popular, ngrams), len(self.popular) - 1)
+            count = np.where(self.popular[at] == ngrams, np.minimum(self.counts[at], 0xFFFF), 0)
+            rank |= count.astype(np.uint64) << np.uint64(48)
+        last = size + (-percent * size // 100)
+        return ngrams[rank <= np.partition(rank, last)[last]]  # equal ranks at the end all belong
+
+
+def first_prefixes(width: int, percent: int, orders: Orders):
+    """Per document its prefix under the first order."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
         for batch in batches:
-            rows = []
+            found = [orders.prefix(shingler.shingles(t), percent, 0).view(np.int64) for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["doc_id"], "first": found})
+
+    return run
+
+
+def other_prefixes(width: int, percent: int, orders: Orders, wanted: np.ndarray):
+    """Per wanted document the size of its set and 32-bit hashes of its prefixes under the other orders."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(width)
+        for batch in batches:
+            batch, rows = batch[marked(wanted, batch["bit"].to_numpy())], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ngrams = shingler.shingles(text)
-                size = len(ngrams)
-                kept = size - -(-percent * size // 100) + 1
-                weight = np.zeros(size, np.int64)
-                if len(popular):
-                    at = np.minimum(np.searchsorted(popular, ngrams), len(popular) - 1)
-                    weight = np.where(popular[at] == ngrams, counts[at], 0)
-                first, *others = (
-                    ngrams[np.lexsort((mix(ngrams + np.uint64(k)), weight))[:kept]] if size else ngrams
-                    for k in range(ORDERS)
-                )
-                rows.append((doc_id, size, first.view(np.int64), [o.astype(np.uint32).view(np.int32) for o in others]))
-            yield pd.DataFrame(rows, columns=["id", "n", "first", "others"])
+                found = [orders.prefix(ngrams, percent, k).astype(np.uint32).view(np.int32) for k in range(1, ORDERS)]
+                rows.append((doc_id, len(ngrams), found))
+            yield pd.DataFrame(rows, columns=["id", "n", "others"])
 
     return run
 
 
-def shingle_sets(width: int):
+def shingle_sets(width: int, wanted: np.ndarray):
+    """The whole sets of wanted documents."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
         for batch in batches:
+            batch = batch[marked(wanted, batch["bit"].to_numpy())]
             sets = [shingler.shingles(text).view(np.int64) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["doc_id"], "ngrams": sets})
 
@@ -137,21 +166,22 @@ def side(table: DataFrame, name: str) -> DataFrame:
     return table.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in table.columns])
 
 
-def linked(pairs: DataFrame, prefixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, prefixed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are alike enough.
 
-    Sizes and the prefixes under the other orders are compared first, whole
-    sets only for the pairs that pass.
+    Sizes and the prefixes under the other orders are compared first.  Whole
+    sets are made and compared only for the pairs that pass.
     """
-    slim = prefixed.select("id", "n", "others")
-    candidates = pairs.join(side(slim, "a"), "a").join(side(slim, "b"), "b")
+    candidates = pairs.join(side(prefixed, "a"), "a").join(side(prefixed, "b"), "b")
     candidates = candidates.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
     for k in range(ORDERS - 1):
         candidates = candidates.where(F.arrays_overlap(F.get("others_a", F.lit(k)), F.get("others_b", F.lit(k))))
+    candidates = checkpointed(candidates.select("a", "b"))
+    ids = candidates.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = checkpointed(texts.mapInPandas(shingle_sets(width, bitmap_of(ids, "id")), "id long, ngrams array<long>"))
     common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
-    return (
-        candidates.select("a", "b")
-        .join(side(sets, "a"), "a")
+    return checkpointed(
+        candidates.join(side(sets, "a"), "a")
         .join(side(sets, "b"), "b")
         .where(100 * common >= percent * (F.size("ngrams_a") + F.size("ngrams_b") - common))
         .select("a", "b")
@@ -176,25 +206,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     often = summary.where("ngram is not null").groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= POPULAR)
     often = often.orderBy(F.desc("n"), "ngram").limit(MAX_POPULAR).toPandas()
     popular = often["ngram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(popular)
-    prefixed = checkpointed(
-        texts.where("doc_id is not null")
-        .mapInPandas(
-            prefixes(width, percent, popular[order], often["n"].to_numpy(np.int64)[order]),
-            "id long, n int, first array<long>, others array<array<int>>",
-        )
-        .join(classes.select("id"), "id", "left_semi")
-    )
+    by_ngram = np.argsort(popular)
+    orders = Orders(popular[by_ngram], often["n"].to_numpy(np.int64)[by_ngram])
+    texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id")))
 
     # Prefix n-grams that several classes share, with the smallest class of each.
-    posted = prefixed.select("id", F.explode("first").alias("ngram"))
+    first = checkpointed(texts.mapInPandas(first_prefixes(width, percent, orders), "id long, first array<long>"))
+    posted = first.select("id", F.explode("first").alias("ngram"))
+    shared = posted.groupBy("ngram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    posted = posted.join(shared.select("ngram"), "ngram").join(classes.select("id"), "id", "left_semi")
+    posted = checkpointed(posted)
     shared = posted.groupBy("ngram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    posted = checkpointed(posted.join(shared.select("ngram", "hub"), "ngram"))
-    alive = posted.select(F.col("id").alias("doc_id")).distinct()
-    sets = checkpointed(texts.join(alive, "doc_id", "left_semi").mapInPandas(shingle_sets(width), "id long, ngrams array<long>"))
+    posted = checkpointed(posted.join(checkpointed(shared.select("ngram", "hub")), "ngram"))
+    wanted = bitmap_of(posted, "id")
+    prefixed = checkpointed(
+        texts.mapInPandas(other_prefixes(width, percent, orders, wanted), "id long, n int, others array<array<int>>")
+    )
 
     stars = posted.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = checkpointed(linked(stars, prefixed, sets, percent))
+    links = linked(stars, prefixed, texts, width, percent)
     groups = connected_components(links)
 
     # All remaining pairs: of each n-gram's documents, those outside the hub's group against all in other groups.
@@ -211,7 +241,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    links = links.union(linked(rest, prefixed, sets, percent))
+    links = links.union(linked(rest, prefixed, texts, width, percent))
     found = connected_components(links)
     members = classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     members = checkpointed(members)
