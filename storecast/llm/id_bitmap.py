@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BITS = 1 << 27  # 16 MB, whatever the number of ids
 BITS_PER_ROW = 1 << 15  # of Spark's bitmap functions
@@ -32,3 +34,13 @@ def marked(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """True for every id in the table, and for the few others that share a bit with one."""
     at = bits - 1
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def is_marked(bitmap: np.ndarray, key: str) -> Column:
+    """The same as a column expression."""
+
+    @F.pandas_udf(T.BooleanType())
+    def test(bits: pd.Series) -> pd.Series:
+        return pd.Series(marked(bitmap, bits.to_numpy()))
+
+    return test(bit_of(F.col(key)))

@@ -25,14 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm.components import connected_components
-from storecast.llm.id_bitmap import bit_of, bitmap_of, marked
+from storecast.llm.id_bitmap import bit_of, bitmap_of, is_marked, marked
 from storecast.session import checkpointed
 
 ORDERS = 3
 MAX_WORDS_CACHED = 1 << 20
-# N-grams counted in this many documents or more are ordered last; at most so many are told apart (16 MB).
-POPULAR = 16
+# The most shared n-grams are ordered last.  Up to so many are told apart, in a table with one byte a slot (16 MB);
+# n-grams of one slot are ordered alike, which costs time but never a link.
 MAX_POPULAR = 1 << 20
+SLOTS = 1 << 24
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,19 +104,21 @@ def summarise(width: int):
 class Orders:
     """Several total orders of all n-grams: rarely seen ones first, ties by a hash of each order's own."""
 
-    popular: np.ndarray  # sorted n-grams that many documents share
-    counts: np.ndarray
+    shared: np.ndarray  # by slot, twice the logarithm of the number of documents that share an n-gram
+
+    @staticmethod
+    def of(ngrams: np.ndarray, counts: np.ndarray) -> Orders:
+        shared = np.zeros(SLOTS, np.uint8)
+        np.maximum.at(shared, ngrams % np.uint64(SLOTS), (2 * np.log2(counts)).astype(np.uint8))
+        return Orders(shared)
 
     def prefix(self, ngrams: np.ndarray, percent: int, order: int) -> np.ndarray:
         """The first n-grams of a set: one more than a set can lack of those of another that is alike enough."""
         size = len(ngrams)
         if not size:
             return ngrams
-        rank = mix(ngrams + np.uint64(order)) >> np.uint64(16)
-        if len(self.popular):
-            at = np.minimum(np.searchsorted(self.popular, ngrams), len(self.popular) - 1)
-            count = np.where(self.popular[at] == ngrams, np.minimum(self.counts[at], 0xFFFF), 0)
-            rank |= count.astype(np.uint64) << np.uint64(48)
+        rank = mix(ngrams + np.uint64(order)) >> np.uint64(8)
+        rank |= self.shared[ngrams % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)
         last = size + (-percent * size // 100)
         return ngrams[rank <= np.partition(rank, last)[last]]  # equal ranks at the end all belong
 
@@ -177,6 +180,8 @@ def linked(pairs: DataFrame, prefixed: DataFrame, texts: DataFrame, width: int,
     for k in range(ORDERS - 1):
         candidates = candidates.where(F.arrays_overlap(F.get("others_a", F.lit(k)), F.get("others_b", F.lit(k))))
     candidates = checkpointed(candidates.select("a", "b"))
+    if candidates.isEmpty():
+        return candidates
     ids = candidates.select(F.explode(F.array("a", "b")).alias("id"))
     sets = checkpointed(texts.mapInPandas(shingle_sets(width, bitmap_of(ids, "id")), "id long, ngrams array<long>"))
     common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
@@ -203,19 +208,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = checkpointed(
         documents.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     )
-    often = summary.where("ngram is not null").groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= POPULAR)
+    often = summary.where("ngram is not null").groupBy("ngram").agg(F.sum("n").alias("n"))
     often = often.orderBy(F.desc("n"), "ngram").limit(MAX_POPULAR).toPandas()
-    popular = often["ngram"].to_numpy(np.int64).view(np.uint64)
-    by_ngram = np.argsort(popular)
-    orders = Orders(popular[by_ngram], often["n"].to_numpy(np.int64)[by_ngram])
+    orders = Orders.of(often["ngram"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64))
     texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id")))
 
     # Prefix n-grams that several classes share, with the smallest class of each.
     first = checkpointed(texts.mapInPandas(first_prefixes(width, percent, orders), "id long, first array<long>"))
-    posted = first.select("id", F.explode("first").alias("ngram"))
-    shared = posted.groupBy("ngram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    posted = posted.join(shared.select("ngram"), "ngram").join(classes.select("id"), "id", "left_semi")
-    posted = checkpointed(posted)
+    common = first.select(F.explode("first").alias("ngram")).groupBy("ngram").count().where("count > 1")
+    posted = first.select("id", F.explode("first").alias("ngram")).where(is_marked(bitmap_of(common, "ngram"), "ngram"))
+    posted = checkpointed(posted.join(classes.select("id"), "id", "left_semi"))
     shared = posted.groupBy("ngram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     posted = checkpointed(posted.join(checkpointed(shared.select("ngram", "hub")), "ngram"))
     wanted = bitmap_of(posted, "id")
