@@ -123,6 +123,11 @@ class Orders:
         return ngrams[rank <= np.partition(rank, last)[last]]  # equal ranks at the end all belong
 
 
+def arrays(ids: pd.Series, name: str, values: list[np.ndarray]) -> pd.DataFrame:
+    """Ids with an array each; the type is stated, as a batch may have no rows."""
+    return pd.DataFrame({"id": ids, name: pd.Series(values, ids.index, dtype=object)})
+
+
 def first_prefixes(width: int, percent: int, orders: Orders):
     """Per document its prefix under the first order."""
 
@@ -130,7 +135,7 @@ def first_prefixes(width: int, percent: int, orders: Orders):
         shingler = Shingler(width)
         for batch in batches:
             found = [orders.prefix(shingler.shingles(t), percent, 0).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["doc_id"], "first": found})
+            yield arrays(batch["doc_id"], "first", found)
 
     return run
 
@@ -159,7 +164,7 @@ def shingle_sets(width: int, wanted: np.ndarray):
         for batch in batches:
             batch = batch[marked(wanted, batch["bit"].to_numpy())]
             sets = [shingler.shingles(text).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["doc_id"], "ngrams": sets})
+            yield arrays(batch["doc_id"], "ngrams", sets)
 
     return run
 
