@@ -89,8 +89,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lined = docs.select("doc_id", text).select(document_key(), written_lines(F.col("text")).alias("lines"))
     lined = checkpointed(lined.where(F.size("lines") > 0).dropDuplicates(["doc"]))
 
-    at = lambda k: F.get("lines", F.col("at") + k)["hash"]
-    keys = F.array(F.xxhash64(at(0)), F.xxhash64(at(0), at(-1), F.lit(1)), F.xxhash64(at(0), at(1), F.lit(2)))
+    own, before, behind = (F.get("lines", F.col("at") + k)["hash"] for k in (0, -1, 1))
+    keys = F.array(F.xxhash64(own), F.xxhash64(own, before, F.lit(1)), F.xxhash64(own, behind, F.lit(2)))
     marks = lined.select("doc", "lines", F.explode(selected_lines(F.col("lines"), min_words)).alias("at"))
     marks = checkpointed(marks.select("doc", "at", F.explode(keys).alias("key")))
     first = marks.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
