@@ -31,6 +31,8 @@ CITY_COLUMNS = [
     "temperature_2m_max", "temperature_2m_min", "weather_code", "sunshine_duration",
 ]
 
+WEATHER_MEASURES = ["temperature_2m_mean", "temperature_2m_max", "temperature_2m_min", "weather_code", "sunshine_duration"]
+
 # Columns of the change-tracking source, in fingerprint order.
 CDC_SOURCE_COLUMNS = [
     "customer_id", "city", "country", "postal_code", "card_number", "updated_at",
@@ -65,6 +67,9 @@ def customer_weather_all(customers: DataFrame, weather: DataFrame, distinct_rows
 
     With ``distinct_rows`` exact repeated output rows appear once.
     """
+    # Only columns of the result may tell rows apart; -0.0 equals 0.0 and must hash alike.
+    zero = {c: F.when(F.col(c) == 0, F.abs(c)).otherwise(F.col(c)) for c in WEATHER_MEASURES}
+    weather = weather.select("date_col", "location_name", *[value.alias(c) for c, value in zero.items()])
     joined = _join_on_day(customers, weather, distinct_rows).select(
         "customer_id", "city", "country", "postal_code", "card_number", "updated_at", "weather_date",
         F.col("location_name").alias("location"),

@@ -77,7 +77,7 @@ def start_csv_load_stream(
     """Start loading listed files as their listing rows arrive on ``listing``."""
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        load.load_batch(load.pending(batch), lines, batch_key=f"epoch-{epoch_id}")
+        load.load_batch(load.pending(batch), lines, batch_key=f"{checkpoint}-epoch-{epoch_id}")
 
     writer = listing.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -182,7 +182,7 @@ def start_store_revenue_stream(
 ) -> StreamingQuery:
     stream = spark.readStream.schema(TX_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(transactions_dir)
     writer = winner_deltas(stream).writeStream.foreachBatch(
-        lambda batch, epoch: fold_deltas(daily, batch, f"epoch-{epoch}")
+        lambda batch, epoch: fold_deltas(daily, batch, f"{checkpoint}-epoch-{epoch}")
     ).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storecast.jobs.csv_load import WEATHER_CSV, parse_staged
-from storecast.plans.customer_weather import customer_weather_city
+from storecast.plans.customer_weather import customer_weather_all, customer_weather_city
+from storecast.plans.series import KEPT_EPOCH_VARIABLES, KEPT_FLOAT_VARIABLES, series_to_rows
 from storecast.sources.csv_lines import csv_records, split_fields
 from storecast.sources.external import external_table
 from storecast.tables import CUSTOMERS, WEATHER
@@ -98,10 +99,46 @@ def test_city_join_drops_unmatched_days_and_ignores_geography(spark):
     assert [(r["customer_id"], r["city"], r["location_name"]) for r in rows] == [(1, "Paris", "berlin")]
 
 
-def test_unclosed_quote_is_cut_and_malformed(spark):
-    lines = [("f", 1, 'a,"never closed,x')] + [("f", i, f"line {i}") for i in range(2, 40)]
-    df = spark.createDataFrame(lines, LINES)
-    recs = csv_records(df, False, block_lines=8, max_record_lines=10).collect()
-    assert len(recs) == 1 and recs[0]["runaway"] and recs[0]["text"].count("\n") == 9
-    parsed = split_fields(csv_records(df, False, block_lines=8, max_record_lines=10), 3).collect()
-    assert [r["field_count_ok"] for r in parsed] == [False]
+def _records(spark, lines, block_lines=3):
+    rows = [("f.csv", i, line) for i, line in enumerate(lines, 1)]
+    table = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    return [(r.record_line, r.text, r.runaway) for r in csv_records(table, False, block_lines).orderBy("record_line").collect()]
+
+
+def test_unclosed_quote_marks_only_the_last_record(spark):
+    got = _records(spark, ["a,b", 'c,"d', *["x"] * 20])
+    assert got == [(1, "a,b", False), (2, 'c,"d', True)]
+
+
+def test_quote_inside_an_unquoted_field_is_text(spark):
+    lines = ['5" pipe,x', "a,b", 'c,"d', 'e"",f', '5",g', 'h,7" nail', "i,j"]
+    assert _records(spark, lines) == [
+        (1, '5" pipe,x', False), (2, "a,b", False), (3, 'c,"d\ne"",f\n5",g', False), (6, 'h,7" nail', False), (7, "i,j", False)
+    ]
+
+
+def test_very_long_quoted_value_is_whole(spark):
+    got = _records(spark, ['a,"b', *["x"] * 120_000, 'c"', "d,e"], 1 << 14)
+    assert [r[0] for r in got] == [1, 120_003] and got[0][1].count("\n") == 120_001 and not got[0][2]
+
+
+def test_weather_rows_differing_in_unused_columns_count_once(spark):
+    day = dt.datetime(2024, 1, 1)
+    weather = spark.createDataFrame(
+        [(day, "berlin", 1.0, 1.0, 0.0, 2.0, 3.0, 4.0, 1), (day, "berlin", 1.0, 1.0, -0.0, 2.0, 3.0, 4.0, 2)],
+        "date_col timestamp_ntz, location_name string, latitude double, longitude double, temperature_2m_mean double, "
+        "temperature_2m_max double, temperature_2m_min double, weather_code double, sunrise long",
+    ).withColumn("sunshine_duration", F.lit(1.0))
+    customers = spark.createDataFrame(
+        [(1, "Paris", "FR", "1", "2", day)],
+        "customer_id long, city string, country string, postal_code string, card_number string, updated_at timestamp_ntz",
+    )
+    assert customer_weather_all(customers, weather, distinct_rows=True).count() == 1
+    hashes = {r.record_hash for r in customer_weather_all(customers, weather).collect()}
+    assert len(hashes) == 1
+
+
+def test_empty_spine_gives_no_rows(spark):
+    arrays = {v: F.lit("[1, 2]") for v in (*KEPT_FLOAT_VARIABLES, *KEPT_EPOCH_VARIABLES)}
+    response = spark.sql("SELECT 'x' name, 1D latitude, 2D longitude, 0L time, 0L time_end, 86400L interval")
+    assert series_to_rows(response.withColumns(arrays)).count() == 0
