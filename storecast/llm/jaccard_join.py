@@ -7,9 +7,11 @@ under every one of them.  All orders put n-grams that many documents share
 last, each breaks ties by its own hash.
 
 Documents with equal sets are one class and take part once.  Classes are first
-compared with the smallest class behind each shared prefix n-gram, which joins
-large groups of copies at linear cost; afterwards every candidate pair between
-different groups is compared, so no link between groups is lost.
+compared with the smallest class behind each shared prefix n-gram, at linear
+cost; afterwards every candidate pair between different groups is compared, so
+no link between groups is lost.  That second step grows with the square of the
+number of classes that share a prefix n-gram but are not alike with the
+smallest one.
 """
 
 from __future__ import annotations
