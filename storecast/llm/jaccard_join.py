@@ -9,9 +9,10 @@ last, each breaks ties by its own hash.
 Documents with equal sets are one class and take part once.  Classes are first
 compared with the smallest class behind each shared prefix n-gram, at linear
 cost; afterwards every candidate pair between different groups is compared, so
-no link between groups is lost.  That second step grows with the square of the
-number of classes that share a prefix n-gram but are not alike with the
-smallest one.
+no link between groups is lost.  There the place of the shared n-gram counts
+too: what two sets still have from there on must suffice for the similarity.
+Edited copies of one text start with n-grams of their own, so those that are
+not alike drop out inside the join.
 """
 
 from __future__ import annotations
@@ -115,14 +116,15 @@ class Orders:
         return Orders(shared)
 
     def prefix(self, ngrams: np.ndarray, percent: int, order: int) -> np.ndarray:
-        """The first n-grams of a set: one more than a set can lack of those of another that is alike enough."""
+        """The first n-grams of a set, in order: one more than it can lack of those of another that is alike enough."""
         size = len(ngrams)
         if not size:
             return ngrams
         rank = mix(ngrams + np.uint64(order)) >> np.uint64(8)
         rank |= self.shared[ngrams % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)
         last = size + (-percent * size // 100)
-        return ngrams[rank <= np.partition(rank, last)[last]]  # equal ranks at the end all belong
+        first = rank <= np.partition(rank, last)[last]  # equal ranks at the end all belong
+        return ngrams[first][np.lexsort((ngrams[first], rank[first]))]
 
 
 def arrays(ids: pd.Series, name: str, values: list[np.ndarray]) -> pd.DataFrame:
@@ -131,13 +133,14 @@ def arrays(ids: pd.Series, name: str, values: list[np.ndarray]) -> pd.DataFrame:
 
 
 def first_prefixes(width: int, percent: int, orders: Orders):
-    """Per document its prefix under the first order."""
+    """Per document the size of its set and its prefix under the first order."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
         for batch in batches:
-            found = [orders.prefix(shingler.shingles(t), percent, 0).view(np.int64) for t in batch["text"]]
-            yield arrays(batch["doc_id"], "first", found)
+            sets = [shingler.shingles(text) for text in batch["text"]]
+            found = [orders.prefix(ngrams, percent, 0).view(np.int64) for ngrams in sets]
+            yield arrays(batch["doc_id"], "first", found).assign(n=[len(ngrams) for ngrams in sets])
 
     return run
 
@@ -221,9 +224,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id")))
 
     # Prefix n-grams that several classes share, with the smallest class of each.
-    first = checkpointed(texts.mapInPandas(first_prefixes(width, percent, orders), "id long, first array<long>"))
+    first = checkpointed(texts.mapInPandas(first_prefixes(width, percent, orders), "id long, first array<long>, n int"))
     common = first.select(F.explode("first").alias("ngram")).groupBy("ngram").count().where("count > 1")
-    posted = first.select("id", F.explode("first").alias("ngram")).where(is_marked(bitmap_of(common, "ngram"), "ngram"))
+    posted = first.select("id", "n", F.posexplode("first").alias("place", "ngram"))
+    posted = posted.where(is_marked(bitmap_of(common, "ngram"), "ngram"))
     posted = checkpointed(posted.join(classes.select("id"), "id", "left_semi"))
     shared = posted.groupBy("ngram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     posted = checkpointed(posted.join(checkpointed(shared.select("ngram", "hub")), "ngram"))
@@ -240,12 +244,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     grouped = posted.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hubs = groups.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
     grouped = grouped.join(hubs, "hub", "left").withColumn("hub_component", F.coalesce("hub_component", "hub"))
-    grouped = checkpointed(grouped.select("ngram", "id", "component", "hub_component"))
-    outside = grouped.where("component != hub_component").select("ngram", F.col("id").alias("x"), F.col("component").alias("cx"))
+    left = (F.col("n") - F.col("place")).alias("left")  # n-grams from the shared one on
+    grouped = checkpointed(grouped.select("ngram", "id", "n", left, "component", "hub_component"))
+    outside = grouped.where("component != hub_component").select(
+        "ngram", *[F.col(c).alias(f"{c}_x") for c in ("n", "left", "component")], F.col("id").alias("x")
+    )
     mixed = outside.select("ngram").distinct()
     rest = (
         outside.join(grouped.join(mixed, "ngram", "left_semi"), "ngram")
-        .where("cx != component")
+        .where("component_x != component")
+        .where((100 + percent) * F.least("left_x", "left") >= percent * (F.col("n_x") + F.col("n")))
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
         .join(stars, ["a", "b"], "left_anti")

@@ -156,19 +156,41 @@ def test_repeated_passages_keep_their_first_copy(corpus, by_id):
     assert kept[120] is None and kept[121] == "" and kept[123] == "Short. One"
 
 
-def test_near_duplicates_match_all_pairs(corpus, by_id):
+def all_pairs(by_id, percent):
+    """Set size and smallest linked id of every text, comparing all pairs."""
     sets = {}
     for i, text in by_id.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
         sets[i] = {tuple(words[k : k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
     group = {i: i for i in sets}
     for a, b in combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(corpus, by_id):
+    expected = all_pairs(by_id, 80)
+    assert len({group for _, group in expected.values()}) < len(expected) - 10
     rows = jaccard_join.near_duplicates(corpus, 4, 80).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
-    assert len(set(group.values())) < len(group) - 10
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
+
+
+def test_edited_copies_of_one_text_keep_every_link(spark):
+    rng = random.Random(11)
+    base, by_id = [f"w{rng.randrange(10**6)}" for _ in range(150)], {}
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.randrange(1, 9)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(3)] = [f"new{rng.randrange(60)}"]
+        by_id[i] = " ".join(words)
+    expected = all_pairs(by_id, 85)
+    assert 1 < len({group for _, group in expected.values()}) < 150
+    docs = spark.createDataFrame(list(by_id.items()), "doc_id long, text string").repartition(4)
+    rows = jaccard_join.near_duplicates(docs, 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
 
 
 def test_packing_is_dense_and_lossless(corpus):
