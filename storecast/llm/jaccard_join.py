@@ -33,10 +33,12 @@ from storecast.session import checkpointed
 
 ORDERS = 3
 MAX_WORDS_CACHED = 1 << 20
-# The most shared n-grams are ordered last.  Up to so many are told apart, in a table with one byte a slot (16 MB);
-# n-grams of one slot are ordered alike, which costs time but never a link.
-MAX_POPULAR = 1 << 20
+# Shared n-grams are ordered by a table with one byte a slot (16 MB).  About so many of them are entered, the most
+# shared ones; others, and those that meet in a slot, are ordered less well, which costs time but never a link.
+MAX_POPULAR = 1 << 22
 SLOTS = 1 << 24
+SLOTS_PER_ROW = 1 << 16
+MAX_COUNTED = 1 << 20  # by a task at a time
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -90,7 +92,7 @@ def summarise(width: int):
             ngrams, counts = np.unique(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]), return_counts=True)
             often = counts > 1
             shared.update(dict(zip(ngrams[often].view(np.int64).tolist(), counts[often].tolist())))
-            if len(shared) > MAX_POPULAR:
+            if len(shared) > MAX_COUNTED:
                 yield counted(shared)
                 shared.clear()
         yield counted(shared)
@@ -103,6 +105,13 @@ def summarise(width: int):
     return run
 
 
+def slot_row(rows: pd.DataFrame) -> pd.DataFrame:
+    """A part of the slot table: the highest level in each slot."""
+    levels = np.zeros(SLOTS_PER_ROW, np.uint8)
+    np.maximum.at(levels, rows["at"].to_numpy(), rows["level"].to_numpy(np.uint8))
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "levels": [levels.tobytes()]})
+
+
 @dataclass(frozen=True)
 class Orders:
     """Several total orders of all n-grams: rarely seen ones first, ties by a hash of each order's own."""
@@ -110,9 +119,23 @@ class Orders:
     shared: np.ndarray  # by slot, twice the logarithm of the number of documents that share an n-gram
 
     @staticmethod
-    def of(ngrams: np.ndarray, counts: np.ndarray) -> Orders:
+    def of(counts: DataFrame) -> Orders:
+        """From partial counts (``ngram``, ``n``); only the finished table reaches the driver."""
+        level = (2 * F.log2(F.sum("n"))).cast("int").alias("level")
+        levels = checkpointed(counts.groupBy("ngram").agg(level))
+        least, entered = 0, 0
+        for row in levels.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 128 rows
+            entered += row["count"]
+            if entered > MAX_POPULAR:
+                least = row["level"] + 1
+                break
+        slot = F.col("ngram").bitwiseAND(SLOTS - 1)
+        part, at = F.floor(slot / SLOTS_PER_ROW).alias("part"), (slot % SLOTS_PER_ROW).alias("at")
         shared = np.zeros(SLOTS, np.uint8)
-        np.maximum.at(shared, ngrams % np.uint64(SLOTS), (2 * np.log2(counts)).astype(np.uint8))
+        parts = levels.where(F.col("level") >= least).select(part, at, "level").groupBy("part")
+        for row in parts.applyInPandas(slot_row, "part long, levels binary").collect():
+            start = row["part"] * SLOTS_PER_ROW
+            shared[start : start + SLOTS_PER_ROW] = np.frombuffer(row["levels"], np.uint8)
         return Orders(shared)
 
     def prefix(self, ngrams: np.ndarray, percent: int, order: int) -> np.ndarray:
@@ -218,9 +241,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = checkpointed(
         documents.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     )
-    often = summary.where("ngram is not null").groupBy("ngram").agg(F.sum("n").alias("n"))
-    often = often.orderBy(F.desc("n"), "ngram").limit(MAX_POPULAR).toPandas()
-    orders = Orders.of(often["ngram"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64))
+    orders = Orders.of(summary.where("ngram is not null").select("ngram", "n"))
     texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id")))
 
     # Prefix n-grams that several classes share, with the smallest class of each.
