@@ -1,9 +1,11 @@
 """Removal of passages that repeat across documents, by winnowing over line hashes.
 
-From every run of lines with enough words, the line with the smallest hash is
-selected as a fingerprint.  Two copies of a passage select the same one, so
-joining the selected positions finds every repeated passage.  Each match is
-then extended both ways, line by line, and the later copy is deleted.
+A repeated passage often starts and ends inside a line, so the breaks of the
+text say little about it.  Instead, every word starts a line of 32 words, and
+of any 16 neighbouring lines the one with the smallest hash is selected as a
+fingerprint.  Two copies of a passage select the same ones, so joining the
+selected positions finds it.  Each match is then extended both ways, word by
+word, and the later copy is deleted.
 
 Everything is built from Spark expressions; no text leaves the JVM.
 """
@@ -13,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm.quality_rules import let, split_words
+from storecast.llm.quality_rules import BLANKS, let, neighbours_joined, split_words
 from storecast.session import checkpointed
 
 MIN_WORDS = 50
-# Lines shorter than this say little about their passage and are selected last.
-TELLING_WORDS = 8
+# Both are powers of two.  A shared run of LINE_WORDS + WINDOW_LINES - 1 words always has a common fingerprint.
+LINE_WORDS = 32
+WINDOW_LINES = 16
 NO_ID = -(1 << 63)
+POSITION = (1 << 31) - 1
 
 
 def document_key() -> Column:
@@ -27,118 +31,136 @@ def document_key() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text")).alias("doc")
 
 
-def written_lines(text: Column) -> Column:
-    """Number in the text, hash and word count of each line that has a word."""
-    lines = F.transform(
-        F.split(text, "\n"),
-        lambda line, i: F.struct(i.alias("no"), F.xxhash64(line).alias("hash"), F.size(split_words(line)).alias("words")),
-    )
-    return F.filter(lines, lambda x: x["words"] > 0)
+def line_hashes(words: Column) -> Column:
+    """A hash of the line that starts at each word; the last words start none."""
+    lines, joined = words, 1
+    while joined < LINE_WORDS:
+        lines = let(lines, neighbours_joined(joined))
+        joined *= 2
+    return let(lines, lambda h: F.slice(h, F.lit(1), F.greatest(F.lit(0), F.size(h) - LINE_WORDS + 1)))
+
 
+def fingerprints(lines: Column) -> Column:
+    """The selected lines (``key``, ``at``), sorted: the minimum of every window, and the text's first and last line.
 
-def selected_lines(lines: Column, min_words: int) -> Column:
-    """Positions of the fingerprints: the minimum of each shortest run of lines with ``min_words`` words."""
+    Without those two, the ends of a copied text could stay where what follows them is known from elsewhere.
+    """
 
-    def minimum(i: Column) -> Column:
-        # Every line has a word, so min_words lines always suffice.
-        start = F.struct(F.lit(0).alias("words"), F.lit(None).cast("struct<a:boolean,b:bigint,c:int>").alias("least"))
-        run = F.slice(lines, i + 1, min_words)
+    def with_later(distance: int):
+        return lambda least: F.transform(least, lambda v, i: F.least(v, F.get(least, i + distance)))
 
-        def add(acc: Column, x: Column, k: Column) -> Column:
-            own = F.struct((x["words"] < TELLING_WORDS).alias("a"), x["hash"].alias("b"), k.alias("c"))
-            longer = F.struct((acc["words"] + x["words"]).alias("words"), F.least(acc["least"], own).alias("least"))
-            return F.when(acc["words"] < min_words, longer).otherwise(acc)
+    def selected(ordered: Column) -> Column:
+        least, joined = ordered, 1
+        while joined < WINDOW_LINES:
+            least = let(least, with_later(joined))
+            joined *= 2
+        whole = let(least, lambda v: F.slice(v, F.lit(1), F.greatest(F.lit(1), F.size(v) - WINDOW_LINES + 1)))
+        return F.array_distinct(F.concat(whole, F.slice(ordered, 1, 1), F.slice(ordered, -1, 1)))
 
-        numbered = F.transform(run, lambda x, k: F.struct(x.alias("x"), (i + k).alias("k")))
-        return F.aggregate(
-            numbered,
-            start,
-            lambda acc, x: add(acc, x["x"], x["k"]),
-            lambda acc: F.when(acc["words"] >= min_words, acc["least"]["c"]),
-        )
+    # One number orders lines by hash, then by position.
+    ordered = F.transform(lines, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 32), 31).bitwiseOR(i.cast("long")))
+    at = F.transform(let(ordered, selected), lambda v: v.bitwiseAND(F.lit(POSITION)).cast("int"))
+    return F.sort_array(F.transform(at, lambda i: F.struct(F.get(lines, i).alias("key"), i.alias("at"))))
 
-    found = F.transform(lines, lambda x, i: minimum(i))
-    return F.array_distinct(F.filter(found, lambda k: k.isNotNull()))
+
+def own_repeats(marks: Column) -> Column:
+    """Fingerprints at their first place in the text (``first``), and the distances of further ones to the last (``shifts``)."""
+
+    def again(x: Column, k: Column) -> Column:
+        return F.coalesce(F.get(marks, k - 1)["key"] == x["key"], F.lit(False))
+
+    shifts = F.transform(marks, lambda x, k: F.when(again(x, k), x["at"] - F.get(marks, k - 1)["at"]))
+    return F.struct(
+        F.filter(marks, lambda x, k: ~again(x, k)).alias("first"),
+        F.array_distinct(F.filter(shifts, lambda s: s.isNotNull())).alias("shifts"),
+    )
 
 
-def matching_runs(own: Column, other: Column, shift: Column, min_words: int) -> Column:
-    """Numbers of the lines in equal runs of ``min_words`` words, where line ``i`` faces ``i - shift``."""
-    edges = F.concat(
-        F.array(F.lit(-1)),
-        F.filter(
-            F.sequence(F.lit(0), F.size(own) - 1),
-            lambda i: ~F.get(own, i)["hash"].eqNullSafe(F.get(other, i - shift)["hash"]),
-        ),
-        F.array(F.size(own)),
+def equal_runs(own: Column, other: Column, shift: Column, min_words: int) -> Column:
+    """Runs (``start``, ``stop``) of at least ``min_words`` equal words, where word ``i`` faces ``i - shift``."""
+    differing = F.filter(
+        F.sequence(F.lit(0), F.size(own) - 1), lambda i: ~F.get(own, i).eqNullSafe(F.get(other, i - shift))
     )
+    edges = F.concat(F.array(F.lit(-1)), differing, F.array(F.size(own)))
     runs = let(
-        edges, lambda e: F.transform(e, lambda b, k: F.slice(own, b + 2, F.greatest(F.lit(0), F.coalesce(F.get(e, k + 1) - b - 1, F.lit(0)))))
+        edges, lambda e: F.transform(e, lambda edge, k: F.struct((edge + 1).alias("start"), F.get(e, k + 1).alias("stop")))
     )
-    long = F.filter(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, x: n + x["words"]) >= min_words)
-    return F.transform(F.flatten(long), lambda x: x["no"])
+    return F.filter(runs, lambda run: run["stop"] - run["start"] >= min_words)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document (``doc``) with later copies of passages, the numbers of their lines (``cut``).
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document (``doc``) with later copies of passages, the runs of words to delete (``cut``).
 
-    A fingerprint is compared with its first occurrence, and with the first
-    ones that also have the same line before or behind it: where a line occurs
-    in several passages, each of them is still found.
+    A fingerprint is compared with its first occurrence over all documents,
+    and with the one before it in the same text.  Where a third text has most
+    of a passage but not its ends, a few words at the ends may stay.
     """
+    if min_words < LINE_WORDS + WINDOW_LINES - 1:
+        raise ValueError(f"passages have {LINE_WORDS + WINDOW_LINES - 1} words or more")
     text = F.coalesce("text", F.lit("")).alias("text")
-    lined = docs.select("doc_id", text).select(document_key(), written_lines(F.col("text")).alias("lines"))
-    lined = checkpointed(lined.where(F.size("lines") > 0).dropDuplicates(["doc"]))
-
-    own, before, behind = (F.get("lines", F.col("at") + k)["hash"] for k in (0, -1, 1))
-    keys = F.array(F.xxhash64(own), F.xxhash64(own, before, F.lit(1)), F.xxhash64(own, behind, F.lit(2)))
-    marks = lined.select("doc", "lines", F.explode(selected_lines(F.col("lines"), min_words)).alias("at"))
-    marks = checkpointed(marks.select("doc", "at", F.explode(keys).alias("key")))
-    first = marks.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-    first = checkpointed(first.where("n > 1").select("key", "first"))
+    words = F.transform(split_words(F.col("text")), lambda w: F.hash(w)).alias("words")
+    worded = docs.select("doc_id", text).select(document_key(), words).where(F.size("words") >= min_words)
+    marks = let(line_hashes(F.col("words")), lambda lines: let(fingerprints(lines), own_repeats))
+    marked = checkpointed(worded.select("doc", "words", marks.alias("marks")).select("doc", "words", "marks.*"))
+
+    placed = marked.select("doc", F.inline("first"))
+    common = placed.groupBy("key").count().where("count > 1").select("key")
+    shared = checkpointed(placed.join(common, "key", "left_semi"))
+    sources = shared.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("source"))
     pairs = (
-        marks.join(first, "key")
-        .where(F.struct("doc", "at") > F.col("first"))
-        .select("doc", F.col("first.doc").alias("source"), (F.col("at") - F.col("first.at")).alias("shift"))
-        .distinct()
-    )
-    sources = lined.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines"))
-    return (
-        pairs.join(lined, "doc")
-        .join(sources, "source")
-        .select("doc", matching_runs(F.col("lines"), F.col("source_lines"), F.col("shift"), min_words).alias("cut"))
-        .where(F.size("cut") > 0)
-        .groupBy("doc")
-        .agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+        shared.join(sources, "key")
+        .where(F.col("doc") > F.col("source.doc"))
+        .groupBy("doc", F.col("source.doc").alias("source"))
+        .agg(F.collect_set(F.col("at") - F.col("source.at")).alias("shifts"))
     )
 
+    def cut(other: str) -> Column:
+        found = F.transform("shifts", lambda shift: equal_runs(F.col("words"), F.col(other), shift, min_words))
+        return F.flatten(found).alias("cut")
+
+    texts = marked.select("doc", "words").dropDuplicates(["doc"])
+    others = texts.select(F.col("doc").alias("source"), F.col("words").alias("source_words"))
+    across = pairs.join(texts, "doc").join(others, "source").select("doc", cut("source_words"))
+    within = marked.where(F.size("shifts") > 0).select("doc", cut("words"))
+    found = across.union(within).where(F.size("cut") > 0)
+    return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, removed: str | None = None) -> DataFrame:
     """The documents without later copies of passages of ``min_words`` words or more.
 
-    A passage is a run of whole lines; lines without words neither break nor
-    join a run and stay.  The copy in the document with the smallest id stays,
-    and within a document the first one.  Every row stays, a text that only
-    repeats others becomes empty, a null text stays null.  Other columns are
-    unchanged; ``removed`` names a column for the number of deleted lines.
+    A passage is a run of words, wherever lines break.  The copy in the
+    document with the smallest id stays, and within a document the first one.
+    Deleted words take the white space behind them along.  Every row stays, a
+    text that only repeats others becomes empty, a null text stays null, and
+    rows that repeat id and text are treated alike.  Other columns are
+    unchanged; ``removed`` names a column for the number of deleted words.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     keyed = docs.select(row, F.coalesce("text", F.lit("")).alias("text"), "doc_id").select("row", document_key())
-    joined = keyed.join(checkpointed(repeated_lines(docs, min_words)), "doc", "left")
-    lines = F.split("row.text", "\n")
-    kept = let(
-        lines,
-        lambda x: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("cut")), lambda i: F.get(x, i)), "\n"
-        ),
-    )
-    text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(kept).alias("text")
+    joined = keyed.join(checkpointed(repeated_runs(docs, min_words)), "doc", "left")
+    # Words with the white space behind them.
+    words = F.split(F.ltrim(F.col("row.text"), F.lit(BLANKS)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+
+    def is_cut(i: Column) -> Column:
+        return F.exists("cut", lambda run: (run["start"] <= i) & (i < run["stop"]))
+
+    def rest(pieces: Column) -> Column:
+        kept = F.filter(pieces, lambda _, i: ~is_cut(i))
+        return let(
+            kept, lambda k: F.struct(F.array_join(k, "").alias("text"), (F.size(pieces) - F.size(k)).alias("removed"))
+        )
+
+    changed = F.when(F.col("cut").isNotNull(), let(words, rest)).alias("changed")
+    joined = joined.select("row", changed)
+    text = F.when(F.col("changed").isNull(), F.col("row.text")).otherwise(F.col("changed.text")).alias("text")
     columns = [text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     if removed:
-        columns.append(F.coalesce(F.size("cut"), F.lit(0)).alias(removed))
+        columns.append(F.coalesce("changed.removed", F.lit(0)).alias(removed))
     return joined.select(*columns)
 
 
 def line_dedup_from_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents of a corpus folder without repeated passages, and how many lines each lost."""
+    """All documents of a corpus folder without repeated passages, and how many words each lost."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return without_repeated_passages(docs, removed="removed_lines")
+    return without_repeated_passages(docs, removed="removed_words")

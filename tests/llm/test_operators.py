@@ -146,14 +146,39 @@ def test_policy_ablation_counts_from_bits(corpus):
     assert rows["too_few_words"].n_failed >= rows["too_few_words"].n_failed_alone > 0
 
 
-def test_repeated_passages_keep_their_first_copy(corpus, by_id):
-    docs = line_dedup.without_repeated_passages(corpus)
-    assert docs.columns == corpus.columns
-    kept = {r.doc_id: r.text for r in docs.collect()}
-    passage = by_id[0].split("\n")[2:5]
-    holders = [i for i, t in by_id.items() if "\n".join(passage) in t]
-    assert len(holders) > 5 and [i for i in holders if passage[1] in kept[i]] == holders[:1]
-    assert kept[120] is None and kept[121] == "" and kept[123] == "Short. One"
+def without_repeats(by_id, width=50):
+    """The words that stay when every run of ``width`` words seen before is deleted."""
+    seen, kept = set(), {}
+    for i, text in sorted(by_id.items()):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        cut = set()
+        for k in range(len(words) - width + 1):
+            run = tuple(words[k : k + width])
+            if run in seen:
+                cut.update(range(k, k + width))
+            seen.add(run)
+        kept[i] = [w for k, w in enumerate(words) if k not in cut]
+    return kept
+
+
+def test_repeated_passages_keep_their_first_copy(spark):
+    rng = random.Random(8)
+    passages = [rng.choices(WORDS, k=k) for k in (49, 50, 51, 90, 400)]
+    by_id = {0: "", 1: " \n ", 2: "Short. One", 3: "salt " * 3000, 4: "ß日本 é\x0b#x& " * 40}
+    for i in range(10, 90):  # passages that start and end inside lines, some twice in a text
+        words = [f"own{i}"]
+        for passage in rng.choices(passages, k=rng.randrange(4)):
+            words += [*passage, *(f"own{rng.random()}" for _ in range(rng.randrange(1, 30)))]
+        by_id[i] = by_id[i - 1] if i % 9 == 2 else "".join(w + rng.choice([" ", " ", "\n", " \t"]) for w in words)
+    rows = [(i, t, 1, "k") for i, t in by_id.items()]
+    docs = line_dedup.without_repeated_passages(spark.createDataFrame([*rows, (999, None, 1, "k")], SCHEMA).repartition(5))
+    assert docs.columns == SCHEMA.replace(",", "").split()[::2]
+    kept, expected = {r.doc_id: r.text for r in docs.collect()}, without_repeats(by_id)
+    assert kept.pop(999) is None and len(kept) == len(by_id)
+    for i, text in kept.items():
+        assert text.split() == [w for word in expected[i] for w in word.split()]
+        if len(expected[i]) == len(by_id[i].split()):
+            assert text == by_id[i]
 
 
 def all_pairs(by_id, percent):
