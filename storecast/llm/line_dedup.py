@@ -1,8 +1,8 @@
 """Removal of passages that repeat across documents, by winnowing over line hashes.
 
 A repeated passage often starts and ends inside a line, so the breaks of the
-text say little about it.  Instead, every word starts a line of 32 words, and
-of any 16 neighbouring lines the one with the smallest hash is selected as a
+text say little about it.  Instead, every word starts a line of 16 words, and
+of any 32 neighbouring lines the one with the smallest hash is selected as a
 fingerprint.  Two copies of a passage select the same ones, so joining the
 selected positions finds it.  Each match is then extended both ways, word by
 word, and the later copy is deleted.
@@ -12,16 +12,18 @@ Everything is built from Spark expressions; no text leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm.quality_rules import BLANKS, let, neighbours_joined, split_words
+from storecast.llm.quality_rules import BLANKS, let, split_words
 from storecast.session import checkpointed
 
 MIN_WORDS = 50
 # Both are powers of two.  A shared run of LINE_WORDS + WINDOW_LINES - 1 words always has a common fingerprint.
-LINE_WORDS = 32
-WINDOW_LINES = 16
+LINE_WORDS = 16
+WINDOW_LINES = 32
 NO_ID = -(1 << 63)
 POSITION = (1 << 31) - 1
 
@@ -31,12 +33,22 @@ def document_key() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text")).alias("doc")
 
 
+def with_following(values: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """Each value combined with the ``width - 1`` ones behind it; few steps suffice, as each reaches up to four times as far."""
+
+    def step(reach: int, parts: int) -> Callable[[Column], Column]:
+        return lambda v: F.transform(v, lambda x, i: combine(x, *[F.get(v, i + k * reach) for k in range(1, parts)]))
+
+    reach = 1
+    while reach < width:
+        parts = min(4, width // reach)
+        values, reach = let(values, step(reach, parts)), reach * parts
+    return values
+
+
 def line_hashes(words: Column) -> Column:
     """A hash of the line that starts at each word; the last words start none."""
-    lines, joined = words, 1
-    while joined < LINE_WORDS:
-        lines = let(lines, neighbours_joined(joined))
-        joined *= 2
+    lines = with_following(words, LINE_WORDS, F.xxhash64)
     return let(lines, lambda h: F.slice(h, F.lit(1), F.greatest(F.lit(0), F.size(h) - LINE_WORDS + 1)))
 
 
@@ -46,14 +58,8 @@ def fingerprints(lines: Column) -> Column:
     Without those two, the ends of a copied text could stay where what follows them is known from elsewhere.
     """
 
-    def with_later(distance: int):
-        return lambda least: F.transform(least, lambda v, i: F.least(v, F.get(least, i + distance)))
-
     def selected(ordered: Column) -> Column:
-        least, joined = ordered, 1
-        while joined < WINDOW_LINES:
-            least = let(least, with_later(joined))
-            joined *= 2
+        least = with_following(ordered, WINDOW_LINES, F.least)
         whole = let(least, lambda v: F.slice(v, F.lit(1), F.greatest(F.lit(1), F.size(v) - WINDOW_LINES + 1)))
         return F.array_distinct(F.concat(whole, F.slice(ordered, 1, 1), F.slice(ordered, -1, 1)))
 
