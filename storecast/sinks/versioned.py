@@ -44,7 +44,9 @@ class CommitLog:
     def entries(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # anything else doesn't mean that nothing was committed
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def latest(self) -> Row | None:

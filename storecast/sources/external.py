@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storecast.functions.numeric import round_half_away_to_long
+from storecast.functions.numeric import round_half_away_to_long, text_to_long_strict
 from storecast.functions.time import epoch_seconds_to_ntz, to_whole_second_ntz
 from storecast.tables import Column, TableSpec
 
@@ -37,7 +37,8 @@ def declared_column(decl: Column, types: dict[str, T.DataType]) -> SparkColumn:
     elif decl.kind == "integer" or (
         decl.type in ("bigint", "int") and isinstance(dtype, (T.FloatType, T.DoubleType, T.StringType, T.DecimalType))
     ):
-        out = round_half_away_to_long(src, dtype)
+        text = isinstance(dtype, T.StringType)
+        out = text_to_long_strict(src, decl.name) if text else round_half_away_to_long(src, dtype)
     else:
         out = src.cast(decl.type)
     return out.alias(decl.name)

@@ -48,6 +48,7 @@ class JdbcSettings:
             .option("user", self.user)
             .option("password", self.password)
             .option("driver", self.driver)
+            .option("preferTimestampNTZ", "true")  # times without a zone must not shift with the session's
         )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storecast.session import ensure_reader_settings
 
@@ -16,13 +15,3 @@ def read_landed(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """Read the landed ``<name>.parquet`` dataset under ``landing``."""
     ensure_reader_settings(spark)
     return spark.read.parquet(landed_path(landing, name))
-
-
-def read_with_file_name(spark: SparkSession, paths: list[str], base_path: str | None = None) -> DataFrame:
-    """Read Parquet files and keep each row's file name as ``file_name``."""
-    ensure_reader_settings(spark)
-    reader = spark.read
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    df = reader.option("mergeSchema", "true").parquet(*paths)
-    return df.withColumn("file_name", F.col("_metadata.file_name"))

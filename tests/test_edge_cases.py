@@ -7,8 +7,8 @@ from storecast.jobs.csv_load import WEATHER_CSV, parse_staged
 from storecast.plans.customer_weather import customer_weather_all, customer_weather_city
 from storecast.plans.series import KEPT_EPOCH_VARIABLES, KEPT_FLOAT_VARIABLES, series_to_rows
 from storecast.sources.csv_lines import csv_records, split_fields
-from storecast.sources.external import external_table
-from storecast.tables import CUSTOMERS, WEATHER
+from storecast.sources.external import external_scan, external_table
+from storecast.tables import CUSTOMERS, WEATHER, Column
 
 LINES = "file_path string, line_no long, line string"
 
@@ -142,3 +142,11 @@ def test_empty_spine_gives_no_rows(spark):
     arrays = {v: F.lit("[1, 2]") for v in (*KEPT_FLOAT_VARIABLES, *KEPT_EPOCH_VARIABLES)}
     response = spark.sql("SELECT 'x' name, 1D latitude, 2D longitude, 0L time, 0L time_end, 86400L interval")
     assert series_to_rows(response.withColumns(arrays)).count() == 0
+
+
+def test_text_that_is_no_number_fails_a_declared_integer(spark):
+    stores = [Column("store_id", "bigint")]
+    good = spark.createDataFrame([("3.0",), (None,)], "store_id string")
+    assert [r.store_id for r in external_scan(good, stores).collect()] == [3, None]
+    with pytest.raises(Exception, match="not a number"):
+        external_scan(spark.createDataFrame([("two",)], "store_id string"), stores).collect()
