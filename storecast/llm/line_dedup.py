@@ -99,7 +99,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     A fingerprint is compared with its first occurrence over all documents,
     and with the one before it in the same text.  Where a third text has most
-    of a passage but not its ends, a few words at the ends may stay.
+    of a passage but not its ends, a few words at the ends may stay; a passage
+    whose fingerprints all occur earlier in other contexts is not found.
     """
     if min_words < LINE_WORDS + WINDOW_LINES - 1:
         raise ValueError(f"passages have {LINE_WORDS + WINDOW_LINES - 1} words or more")
