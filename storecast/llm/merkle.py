@@ -1,13 +1,17 @@
-"""Document fingerprints as Merkle trees over sections, paragraphs and sentences.
+"""Document fingerprints as Merkle trees over sections, paragraphs and phrases.
 
 Equal roots mean equal texts.  Where roots differ, comparing the branches
-downwards finds the edited sections, paragraphs and sentences; the share of
-sentences in common measures how alike two texts are.
+downwards finds the edited sections, paragraphs and phrases; the share of
+phrases in common measures how alike two texts are.
+
+A phrase is a run of a few words.  Where it ends depends only on the words
+around, so an edit changes the phrases it touches and no others.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +24,8 @@ from storecast.llm.ranges import range_of, sampled_splitters
 
 # A section ends at an empty paragraph, or behind a paragraph whose digest ends in these zero bits.
 SECTION_MASK = 7
+# A word with the blanks behind it.  Chinese and Japanese characters stand alone, and very long words are taken in pieces.
+WORD = re.compile(rb"(?:[\xe3-\xe9][\x80-\xbf]{2}|[^\0-\x20\xe3-\xe9]{1,32})[\0-\x20]*|[\0-\x20]+")
 ROWS_PER_RANGE = 2_000
 MAX_RANGES = 1 << 16
 
@@ -28,29 +34,37 @@ def digest(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
+def phrases(paragraph: bytes) -> list[int]:
+    """Checksums of the paragraph's phrases, each of which ends at a word whose own checksum is no larger than its neighbours'."""
+    words = WORD.findall(paragraph)
+    sums = [zlib.crc32(word) for word in words]
+    around = zip([-1, *sums], sums, [*sums[1:], -1])
+    ends = [i for i, (before, own, behind) in enumerate(around, 1) if before >= own <= behind]
+    return [zlib.crc32(b"".join(words[start:end])) for start, end in zip([0, *ends], [*ends, len(words)])]
+
+
 class Tree:
-    """``sections`` holds, per section, the paragraphs' digests and the checksums of their sentences."""
+    """``sections`` holds, per section, the paragraphs' digests and the checksums of their phrases."""
 
     def __init__(self, text: str):
         self.sections: list[list[tuple[bytes, list[int]]]] = [[]]
         for paragraph in text.split("\n") if text else ():
             data = paragraph.encode()
             node = digest(data)
-            parts = data.split(b". ") if b". " in data else data.split(b" ")  # words where there are no sentences
-            self.sections[-1].append((node, [zlib.crc32(part) for part in parts]))
+            self.sections[-1].append((node, phrases(data)))
             if not data or not node[-1] & SECTION_MASK:
                 self.sections.append([])
         nodes = [digest(b"".join(node for node, _ in section)) for section in self.sections if section]
         self.root = digest(b"".join(nodes)) if text else digest(b"no text")
 
     def fingerprint(self) -> str:
-        """Root, then the tree: sections between ``/``, paragraphs between ``,``, eight digits a sentence."""
+        """Root, then the tree: sections between ``/``, paragraphs between ``,``, eight digits a phrase."""
         listed = (",".join("".join(f"{s:08x}" for s in leaves) for _, leaves in section) for section in self.sections)
         return f"{self.root.hex()}:{'/'.join(listed)}"
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of two fingerprints' sentences that both have, from 0 to 1; 1 for equal texts."""
+    """Share of two fingerprints' phrases that both have, from 0 to 1; 1 for equal texts."""
     (root_a, _, tree_a), (root_b, _, tree_b) = a.partition(":"), b.partition(":")
     if root_a == root_b:
         return 1.0

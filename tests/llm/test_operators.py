@@ -121,6 +121,15 @@ def test_edits_are_located():
     assert merkle.edited_paragraphs(merkle.Tree(old).fingerprint(), merkle.Tree(new).fingerprint()) == [7]
 
 
+@pytest.mark.parametrize("end", ["", ". ", "\n"])
+def test_texts_with_an_edited_last_third_stay_alike(end):
+    rng = random.Random(4)
+    for unit in (lambda: rng.choice(WORDS) + " ", lambda: chr(rng.randrange(0x4E00, 0x9000)), lambda: "salt "):
+        kept, old, new = ("".join(unit() for _ in range(n)) for n in (40, 20, 20))
+        prints = [merkle.Tree(kept + rest).fingerprint() for rest in (old, end + new + "More")]
+        assert 0.4 < merkle.likeness(*prints) < 1
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", ""), (5, "x y", "b\r\n\r\nc")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
