@@ -3,9 +3,9 @@
 A repeated passage often starts and ends inside a line, so the breaks of the
 text say little about it.  Instead, every word starts a line of 16 words, and
 of any 32 neighbouring lines the one with the smallest hash is selected as a
-fingerprint.  Two copies of a passage select the same ones, so joining the
-selected positions finds it.  Each match is then extended both ways, word by
-word, and the later copy is deleted.
+fingerprint.  Two copies of a passage select the same ones, so only passages
+around fingerprints that occur more than once can repeat.  Those are compared
+as a whole, by a hash of all their words, and all but the first are deleted.
 
 Everything is built from Spark expressions; no text leaves the JVM.
 """
@@ -21,7 +21,7 @@ from storecast.llm.quality_rules import BLANKS, let, split_words
 from storecast.session import checkpointed
 
 MIN_WORDS = 50
-# Both are powers of two.  A shared run of LINE_WORDS + WINDOW_LINES - 1 words always has a common fingerprint.
+# Both are powers of two.  A run of LINE_WORDS + WINDOW_LINES - 1 words always holds a fingerprint that depends on it alone.
 LINE_WORDS = 16
 WINDOW_LINES = 32
 NO_ID = -(1 << 63)
@@ -53,84 +53,93 @@ def line_hashes(words: Column) -> Column:
 
 
 def fingerprints(lines: Column) -> Column:
-    """The selected lines (``key``, ``at``), sorted: the minimum of every window, and the text's first and last line.
-
-    Without those two, the ends of a copied text could stay where what follows them is known from elsewhere.
-    """
+    """The selected lines (``key``), each the minimum of the windows from ``start`` up to the next one's ``start``, its ``stop``."""
 
     def selected(ordered: Column) -> Column:
         least = with_following(ordered, WINDOW_LINES, F.least)
-        whole = let(least, lambda v: F.slice(v, F.lit(1), F.greatest(F.lit(1), F.size(v) - WINDOW_LINES + 1)))
-        return F.array_distinct(F.concat(whole, F.slice(ordered, 1, 1), F.slice(ordered, -1, 1)))
+        return F.array_distinct(let(least, lambda v: F.slice(v, F.lit(1), F.size(v) - WINDOW_LINES + 1)))
+
+    def place(v: Column) -> Column:
+        return v.bitwiseAND(F.lit(POSITION)).cast("int")
+
+    def start(marks: Column, k: Column) -> Column:
+        """A smaller line is the minimum once a window reaches it, a larger one when the last minimum is left behind."""
+        own, last = F.get(marks, k), F.get(marks, k - 1)
+        return F.when(k == 0, 0).when(own < last, place(own) - WINDOW_LINES + 1).otherwise(place(last) + 1)
+
+    def placed(marks: Column) -> Column:
+        return F.transform(
+            marks,
+            lambda v, k: F.struct(
+                F.get(lines, place(v)).alias("key"),
+                start(marks, k).alias("start"),
+                F.when(k + 1 < F.size(marks), start(marks, k + 1)).otherwise(F.size(lines)).alias("stop"),
+            ),
+        )
 
     # One number orders lines by hash, then by position.
     ordered = F.transform(lines, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 32), 31).bitwiseOR(i.cast("long")))
-    at = F.transform(let(ordered, selected), lambda v: v.bitwiseAND(F.lit(POSITION)).cast("int"))
-    return F.sort_array(F.transform(at, lambda i: F.struct(F.get(lines, i).alias("key"), i.alias("at"))))
+    return let(let(ordered, selected), placed)
 
 
-def own_repeats(marks: Column) -> Column:
-    """Fingerprints at their first place in the text (``first``), and the distances of further ones to the last (``shifts``)."""
+def passages(words: Column, ranges: Column, min_words: int) -> Column:
+    """Hash (``passage``) and first word (``at``) of every run of ``min_words`` words that starts in one of the ranges."""
+    last = F.size(words) - min_words
+    starts = F.transform(
+        F.filter(ranges, lambda r: r["start"] <= last), lambda r: F.sequence(r["start"], F.least(r["stop"] - 1, last))
+    )
+    offsets = [*range(0, min_words - LINE_WORDS, LINE_WORDS), min_words - LINE_WORDS]  # of lines that cover the run
 
-    def again(x: Column, k: Column) -> Column:
-        return F.coalesce(F.get(marks, k - 1)["key"] == x["key"], F.lit(False))
+    def hashed(lines: Column) -> Column:
+        return F.transform(
+            F.flatten(starts),
+            lambda i: F.struct(F.xxhash64(*[F.get(lines, i + k) for k in offsets]).alias("passage"), i.alias("at")),
+        )
 
-    shifts = F.transform(marks, lambda x, k: F.when(again(x, k), x["at"] - F.get(marks, k - 1)["at"]))
-    return F.struct(
-        F.filter(marks, lambda x, k: ~again(x, k)).alias("first"),
-        F.array_distinct(F.filter(shifts, lambda s: s.isNotNull())).alias("shifts"),
-    )
+    return let(line_hashes(words), hashed)
 
 
-def equal_runs(own: Column, other: Column, shift: Column, min_words: int) -> Column:
-    """Runs (``start``, ``stop``) of at least ``min_words`` equal words, where word ``i`` faces ``i - shift``."""
-    differing = F.filter(
-        F.sequence(F.lit(0), F.size(own) - 1), lambda i: ~F.get(own, i).eqNullSafe(F.get(other, i - shift))
-    )
-    edges = F.concat(F.array(F.lit(-1)), differing, F.array(F.size(own)))
-    runs = let(
-        edges, lambda e: F.transform(e, lambda edge, k: F.struct((edge + 1).alias("start"), F.get(e, k + 1).alias("stop")))
-    )
-    return F.filter(runs, lambda run: run["stop"] - run["start"] >= min_words)
+def joined_runs(starts: Column, min_words: int) -> Column:
+    """Runs (``start``, ``stop``) of the words in any of the passages that start at these words."""
 
+    def joined(s: Column) -> Column:
+        first = F.filter(s, lambda x, k: F.coalesce(x - F.get(s, k - 1) > min_words, F.lit(True)))
+        last = F.filter(s, lambda x, k: F.coalesce(F.get(s, k + 1) - x > min_words, F.lit(True)))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b + min_words).alias("stop")))
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document (``doc``) with later copies of passages, the runs of words to delete (``cut``).
+    return let(F.sort_array(starts), joined)
 
-    A fingerprint is compared with its first occurrence over all documents,
-    and with the one before it in the same text.  Where a third text has most
-    of a passage but not its ends, a few words at the ends may stay; a passage
-    whose fingerprints all occur earlier in other contexts is not found.
-    """
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document (``doc``) with later copies of passages, the runs of words to delete (``cut``)."""
     if min_words < LINE_WORDS + WINDOW_LINES - 1:
         raise ValueError(f"passages have {LINE_WORDS + WINDOW_LINES - 1} words or more")
     text = F.coalesce("text", F.lit("")).alias("text")
     words = F.transform(split_words(F.col("text")), lambda w: F.hash(w)).alias("words")
     worded = docs.select("doc_id", text).select(document_key(), words).where(F.size("words") >= min_words)
-    marks = let(line_hashes(F.col("words")), lambda lines: let(fingerprints(lines), own_repeats))
-    marked = checkpointed(worded.select("doc", "words", marks.alias("marks")).select("doc", "words", "marks.*"))
-
-    placed = marked.select("doc", F.inline("first"))
-    common = placed.groupBy("key").count().where("count > 1").select("key")
-    shared = checkpointed(placed.join(common, "key", "left_semi"))
-    sources = shared.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("source"))
-    pairs = (
-        shared.join(sources, "key")
-        .where(F.col("doc") > F.col("source.doc"))
-        .groupBy("doc", F.col("source.doc").alias("source"))
-        .agg(F.collect_set(F.col("at") - F.col("source.at")).alias("shifts"))
-    )
-
-    def cut(other: str) -> Column:
-        found = F.transform("shifts", lambda shift: equal_runs(F.col("words"), F.col(other), shift, min_words))
-        return F.flatten(found).alias("cut")
-
-    texts = marked.select("doc", "words").dropDuplicates(["doc"])
-    others = texts.select(F.col("doc").alias("source"), F.col("words").alias("source_words"))
-    across = pairs.join(texts, "doc").join(others, "source").select("doc", cut("source_words"))
-    within = marked.where(F.size("shifts") > 0).select("doc", cut("words"))
-    found = across.union(within).where(F.size("cut") > 0)
-    return found.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    marks = let(line_hashes(F.col("words")), fingerprints).alias("marks")
+    marked = checkpointed(worded.select("doc", "words", F.xxhash64("words").alias("content"), marks))
+
+    # Of texts with the same words the first is compared with others; the rest are repeats as a whole.
+    contents = marked.select("doc", "content", F.size("words").alias("n"))
+    owners = contents.groupBy("content").agg(F.min("doc").alias("owner"))
+    contents = checkpointed(contents.join(owners, "content"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("stop"))).alias("cut")
+    copies = contents.where(F.col("doc") > F.col("owner")).select("doc", whole).distinct()
+
+    placed = marked.select("content", "doc", F.inline("marks"))
+    place = F.struct("content", "start")
+    common = placed.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    ranges = F.collect_set(F.struct("start", "stop")).alias("ranges")
+    shared = placed.join(common.select("key"), "key", "left_semi").groupBy("doc").agg(ranges)
+    shared = shared.join(copies, "doc", "left_anti")
+    candidates = marked.select("doc", "words").join(shared, "doc")
+    placed = candidates.select("doc", F.inline(passages(F.col("words"), F.col("ranges"), min_words)))
+    place = F.struct("doc", "at")
+    firsts = placed.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = placed.join(firsts.select("passage", "first"), "passage").where(place > F.col("first"))
+    later = later.groupBy("doc").agg(F.collect_set("at").alias("at"))
+    return later.select("doc", joined_runs(F.col("at"), min_words).alias("cut")).union(copies)
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, removed: str | None = None) -> DataFrame:

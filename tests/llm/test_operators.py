@@ -190,6 +190,22 @@ def test_repeated_passages_keep_their_first_copy(spark):
             assert text == by_id[i]
 
 
+def test_passages_are_found_whatever_else_has_parts_of_them(spark):
+    rng, by_id = random.Random(9), {}
+    for group in range(12):  # near copies with scattered edits
+        base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        for i in range(6):
+            by_id[10 * group + i] = " ".join(w if rng.random() > 0.03 else f"new{rng.random()}" for w in base)
+    for i in range(200, 300, 2):  # a text that quotes a passage before it repeats the whole
+        passage = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        by_id[i] = " ".join(["own", *passage, "end"])
+        by_id[i + 1] = " ".join([*passage[20:45], "says", "the", "text", *passage, "too"])
+        by_id[i - 200 + 1000] = " ".join(["again", *passage])
+    docs = spark.createDataFrame(list(by_id.items()), "doc_id long, text string").repartition(4)
+    kept = {r.doc_id: r.text.split() for r in line_dedup.without_repeated_passages(docs).collect()}
+    assert kept == without_repeats(by_id)
+
+
 def all_pairs(by_id, percent):
     """Set size and smallest linked id of every text, comparing all pairs."""
     sets = {}
