@@ -6,17 +6,22 @@ becomes a further layer, until nothing new decodes.  A layer equal to one of
 those it came from is a cycle and is not followed.  Every decoded character
 remembers the characters of the text that it came from, so finds in any layer
 are reported as spans of the text itself.
+
+What was compressed can be far larger than the text.  It is kept in a temporary
+file where it is large and read to its end; finds in it are reported as the span
+of the compressed data.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import hashlib
 import html
 import lzma
+import mmap
 import re
+import tempfile
 import zlib
 from collections.abc import Iterator
 
@@ -37,10 +42,18 @@ KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:\d{1,7}|[xX][0-9A-Fa-f]{1,6});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-URL_SAFE = str.maketrans("-_", "+/")
-# One decompressed layer may take this much memory; more of it is not read, and the text is flagged.
-MAX_INFLATED = 64 << 20
+# Base64 may be wrapped into lines.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+URL_SAFE = bytes.maketrans(b"-_", b"+/")
+# Every secret, encoded or not, has as many printable characters in a row; wrongly decoded data hardly ever does.
+PRINTED = re.compile(rb"[\x20-\x7e]{12}")
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\0|x[\x01\x5e\x9c\xda]")
+BYTES_ASSIGN, BYTES_ACCESS, BYTES_HEX, BYTES_BASE64 = (
+    re.compile(p.pattern.encode(), p.flags & re.IGNORECASE) for p in (ASSIGN, ACCESS, HEX, BASE64)
+)
+BYTES_ESCAPED = re.compile(ESCAPED.pattern.replace(")+", "){1,1000}").encode())
+PIECE = 1 << 16  # bytes decoded at a time
+IN_MEMORY = 8 << 20  # larger decoded data is kept in a temporary file
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -119,53 +132,156 @@ def unwrap_escapes(layer: Layer) -> Layer | None:
     return layer.inner("".join(parts), first, last)
 
 
-def _inflate(data: bytes) -> tuple[bytes | None, bool]:
-    """Decompressed data (none if it is not compressed) and whether all of it was read."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            stream = zlib.decompressobj(47)
-            out = stream.decompress(data, MAX_INFLATED)
-            return out, not stream.unconsumed_tail
-        for magic, opened in ((b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor)):
-            if data.startswith(magic):
-                stream = opened()
-                return stream.decompress(data, MAX_INFLATED), stream.eof or stream.needs_input
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        pass
-    return None, True
-
-
-def unwrap_base64(layer: Layer) -> tuple[list[Layer], bool]:
-    """A layer for each base64 run that holds text or compressed text; false if one was too large to read whole."""
-    out, complete = [], True
-    for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").translate(URL_SAFE)
+class Output:
+    """Takes decoded data in pieces and gives it back as a whole."""
+
+    def __init__(self):
+        self.file = tempfile.SpooledTemporaryFile(IN_MEMORY)
+
+    def data(self) -> bytes | mmap.mmap:
+        with self.file as file:
+            if file.tell() > IN_MEMORY:
+                file.flush()
+                return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+            file.seek(0)
+            return file.read()
+
+
+def _decode(data: bytes | mmap.mmap, start: int, end: int, skip: int) -> bytes | mmap.mmap:
+    """A base64 run decoded from one of its first four characters on.
+
+    What stands before the encoded data, such as a path, may look like part of
+    it; one of the four ways of decoding is right whatever its length.
+    """
+    out, rest = Output(), b""
+    for at in range(start, end, PIECE):
+        rest += data[at : min(at + PIECE, end)].translate(URL_SAFE, b"\r\n\t =")
+        if at == start:
+            rest = rest[skip:]
+        whole = len(rest) // 4 * 4
+        out.file.write(binascii.a2b_base64(rest[:whole]))
+        rest = rest[whole:]
+    if len(rest) > 1:
+        out.file.write(binascii.a2b_base64(rest + b"=" * (4 - len(rest))))
+    return out.data()
+
+
+def _inflate(data: bytes | mmap.mmap, at: int) -> tuple[bytes | mmap.mmap, int, bool]:
+    """The compressed streams from a place on that directly follow each other, where they end, and whether they do."""
+    out = Output()
+    while magic := COMPRESSED.match(data, at):
+        kind = magic[0][:1]
+        stream = bz2.BZ2Decompressor() if kind == b"B" else lzma.LZMADecompressor() if kind == b"\xfd" else zlib.decompressobj(47)
         try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
-            continue
-        inflated, whole = _inflate(data)
+            while not stream.eof and at < len(data):
+                given = data[at : at + PIECE]
+                at += len(given)
+                while not stream.eof:
+                    piece = stream.decompress(given, PIECE)
+                    out.file.write(piece)
+                    given = getattr(stream, "unconsumed_tail", b"")
+                    if len(piece) < PIECE and not given:
+                        break
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            return out.data(), at, False
+        if not stream.eof:
+            return out.data(), at, False
+        at -= len(stream.unused_data)
+    return out.data(), at, True
+
+
+def inflated(data: bytes | mmap.mmap) -> Iterator[tuple[int, int, bytes | mmap.mmap, bool]]:
+    """Start, end and content of compressed data, wherever it begins, and whether it could be read to its end."""
+    at = 0
+    while magic := COMPRESSED.search(data, at):
+        content, end, whole = _inflate(data, magic.start())
+        # Two bytes alone may look like the start of a stream by chance.
+        if PRINTED.search(content) or not whole and len(magic[0]) > 2:
+            yield magic.start(), end, content, whole
+        at = end if whole else magic.end()
+
+
+def _unescape_bytes(run: bytes) -> bytes:
+    if run[:1] == b"&":
+        return html.unescape(run.decode()).encode(errors="surrogatepass")
+    if run[:2] == b"\\u":
+        units = bytes.fromhex(run.replace(b"\\u", b"").decode())
+        return units.decode("utf-16-be", "surrogatepass").encode(errors="surrogatepass")
+    return bytes.fromhex(run.replace(b"%", b"").replace(b"\\x", b"").decode())
+
+
+def inner_data(data: bytes | mmap.mmap) -> Iterator[tuple[bytes | mmap.mmap, bool]]:
+    """Everything that decodes in decoded data, one layer at a time, and whether it was read to its end."""
+    for _, _, content, whole in inflated(data):
+        yield content, whole
+    if any(data.find(c) >= 0 for c in (b"%", b"\\", b"&#")) and BYTES_ESCAPED.search(data):
+        out, at = Output(), 0
+        for m in BYTES_ESCAPED.finditer(data):
+            for start in range(at, m.start(), PIECE):
+                out.file.write(data[start : min(start + PIECE, m.start())])
+            out.file.write(_unescape_bytes(m[0]))
+            at = m.end()
+        for start in range(at, len(data), PIECE):
+            out.file.write(data[start : start + PIECE])
+        yield out.data(), True
+    for m in BYTES_BASE64.finditer(data):
+        for skip in range(4):
+            decoded = _decode(data, m.start(), m.end(), skip)
+            if PRINTED.search(decoded) or COMPRESSED.search(decoded):
+                yield decoded, True
+
+
+def kinds_within(data: bytes | mmap.mmap) -> tuple[set[int], bool]:
+    """Kinds of the secrets in decompressed data and all its layers, and whether every layer was read to its end."""
+    kinds, complete, path, work = set(), True, [b""], [iter([(data, True)])]
+    while work:
+        layer, whole = next(work[-1], (None, True))
         complete &= whole
-        try:
-            text = (data if inflated is None else inflated).decode(errors="strict" if whole else "ignore")
-        except UnicodeDecodeError:
-            continue
-        if inflated is None:
-            sizes = np.array([len(c.encode()) for c in text], dtype=np.int64)
-            stop = np.cumsum(sizes)
-            first, last = m.start() + (stop - sizes) * 4 // 3, m.start() + (stop * 4 + 2) // 3
-            spans = [layer.origin(a, b) for a, b in zip(first.tolist(), last.tolist())]
-            starts, ends = [a for a, _ in spans], [b for _, b in spans]
-        else:
-            start, end = layer.origin(m.start(), m.end())
-            starts, ends = np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text))
-        if text and (inner := layer.inner(text, starts, ends)):
-            out.append(inner)
-    return out, complete
+        if layer is None:
+            work.pop()
+            path.pop()
+        elif (own := hashlib.sha1(layer).digest()) not in path:
+            assigns = layer.find(b"=") >= 0 or layer.find(b":") >= 0
+            if assigns and any(len(m[2]) >= MIN_ASSIGNED for m in BYTES_ASSIGN.finditer(layer)):
+                kinds.add(0)
+            if layer.find(b"AKIA") >= 0 and any(m.end() - m.start() >= MIN_ACCESS for m in BYTES_ACCESS.finditer(layer)):
+                kinds.add(1)
+            if BYTES_HEX.search(layer):
+                kinds.add(2)
+            path.append(own)
+            work.append(inner_data(layer))
+    return kinds, complete
+
+
+def unwrap_base64(layer: Layer) -> tuple[list[Layer], set[Span], bool]:
+    """Layers of text in base64, secrets in compressed data in base64, and whether all of that was read to its end."""
+    out, spans, complete = [], set(), True
+    for m in BASE64.finditer(layer.text):
+        run = m[0].encode()
+        places = m.start() + np.flatnonzero(np.frombuffer(run, np.uint8) > 32) if b"\n" in run else np.arange(m.start(), m.end())
+        for skip in range(4):
+            data = _decode(run, 0, len(run), skip)
+            if PRINTED.search(data):
+                at = np.arange(len(data))
+                first, last = places[skip + at * 4 // 3], places[skip + (at * 4 + 6) // 3 - 1]
+                if layer.starts is None:
+                    starts, ends = first, last + 1
+                else:
+                    starts, ends = np.asarray(layer.starts)[first], np.asarray(layer.ends)[last]
+                # Secrets are ASCII, so each byte can stand for a character.
+                if inner := layer.inner(str(data, "latin-1"), starts, ends):
+                    out.append(inner)
+            for start, end, content, whole in inflated(data):
+                kinds, inner_whole = kinds_within(content)
+                complete &= whole and inner_whole
+                stop = m.end() if end == len(data) else int(places[skip + (end * 4 + 2) // 3 - 1]) + 1
+                first, last = layer.origin(int(places[skip + start * 4 // 3]), stop)
+                spans |= {(first, kind, last) for kind in kinds}
+    return out, spans, complete
 
 
 def scan_text(text: str) -> tuple[list[Span], list[Span], bool]:
-    """Plain secrets, all secrets of all layers as spans of the text, and whether every layer was read whole."""
+    """Plain secrets, all secrets of all layers as spans of the text, and whether every layer was read to its end."""
     base = find_secrets(text)
     spans, work, complete = set(base), [Layer(text)], True
     while work:
@@ -176,8 +292,9 @@ def scan_text(text: str) -> tuple[list[Span], list[Span], bool]:
                 spans.add((first, kind, last))
         if escaped := unwrap_escapes(layer):
             work.append(escaped)
-        inner, whole = unwrap_base64(layer)
+        inner, compressed, whole = unwrap_base64(layer)
         work += inner
+        spans |= compressed
         complete &= whole
     return base, sorted(spans), complete
 
@@ -210,7 +327,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     Spans count code points, end exclusive.  A null or empty text has none.
     Repeated rows give repeated results, an empty table an empty one; columns
     other than ``doc_id`` and ``text`` are ignored.  ``read_whole`` is false
-    where a decompressed layer exceeded ``MAX_INFLATED`` and was read in part.
+    where compressed data is damaged or ends too early, so only its start could be read.
     """
     return docs.select("doc_id", scanned("text").alias("found")).select("doc_id", "found.*")
 
