@@ -242,7 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         documents.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     )
     orders = Orders.of(summary.where("ngram is not null").select("ngram", "n"))
-    texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id")))
+    texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id").cast("long")))
 
     # Prefix n-grams that several classes share, with the smallest class of each.
     first = checkpointed(texts.mapInPandas(first_prefixes(width, percent, orders), "id long, first array<long>, n int"))

@@ -227,6 +227,12 @@ def test_near_duplicates_match_all_pairs(corpus, by_id):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
 
 
+def test_near_duplicates_with_short_ids(spark):
+    base = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join([*base, f"own{i}"])) for i in range(8)], "doc_id int, text string")
+    assert {r.component_id for r in jaccard_join.near_duplicates(docs, 4, 85).collect()} == {0}
+
+
 def test_edited_copies_of_one_text_keep_every_link(spark):
     rng = random.Random(11)
     base, by_id = [f"w{rng.randrange(10**6)}" for _ in range(150)], {}
