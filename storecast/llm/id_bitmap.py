@@ -1,4 +1,4 @@
-"""A table of ids as a bitmap of fixed size, to pick out rows without a shuffle."""
+"""A table of ids as a bitmap of bounded size, to pick out rows without a shuffle."""
 
 from __future__ import annotations
 
@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BITS = 1 << 27  # 16 MB, whatever the number of ids
+MOST_BITS = 1 << 29  # 64 MB; tables for more ids than this let more and more others through
 BITS_PER_ROW = 1 << 15  # of Spark's bitmap functions
 
 
-def bit_of(key: Column) -> Column:
+def bits_for(ids: int) -> int:
+    """A size at which few others share a bit with one of so many ids."""
+    return min(MOST_BITS, max(1 << 20, 1 << (8 * ids).bit_length()))
+
+
+def bit_of(key: Column, bits: int = BITS) -> Column:
     """The bit, from 1, that stands for an id."""
-    return F.pmod(F.xxhash64(key), F.lit(BITS)) + 1
+    return F.pmod(F.xxhash64(key), F.lit(bits)) + 1
 
 
-def bitmap_of(ids: DataFrame, key: str) -> np.ndarray:
+def bitmap_of(ids: DataFrame, key: str, bits: int = BITS) -> np.ndarray:
     """Bytes with the bits of all ids set; tasks send bitmaps, never ids, to the driver."""
-    bit = bit_of(F.col(key))
+    bit = bit_of(F.col(key), bits)
     rows = ids.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
-    out = np.zeros(BITS // 8, np.uint8)
+    out = np.zeros(bits // 8, np.uint8)
     for r in rows.collect():
         start = (r["row"] - 1) * BITS_PER_ROW // 8
         out[start : start + BITS_PER_ROW // 8] = np.frombuffer(r["bits"], np.uint8)
@@ -43,4 +49,4 @@ def is_marked(bitmap: np.ndarray, key: str) -> Column:
     def test(bits: pd.Series) -> pd.Series:
         return pd.Series(marked(bitmap, bits.to_numpy()))
 
-    return test(bit_of(F.col(key)))
+    return test(bit_of(F.col(key), 8 * len(bitmap)))

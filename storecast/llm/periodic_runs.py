@@ -30,7 +30,10 @@ MIN_REPEATS = 3
 # For any two remainders by PERIOD there is a step that leads both into COVER.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 STEP = np.array(
-    [[min(s for s in range(PERIOD) if {(a + s) % PERIOD, (b + s) % PERIOD} <= {*COVER}) for b in range(PERIOD)] for a in range(PERIOD)]
+    [
+        [min(s for s in range(PERIOD) if {(a + s) % PERIOD, (b + s) % PERIOD} <= {*COVER}) for b in range(PERIOD)]
+        for a in range(PERIOD)
+    ]
 )
 GRID_POINTS = 1 << 20  # looked at together
 
@@ -191,9 +194,8 @@ def find_runs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 NUMBERS = T.ArrayType(T.LongType())
-FOUND = (
-    T.StructType().add("start", NUMBERS).add("length", NUMBERS).add("period", NUMBERS).add("n_words", T.LongType()).add("text", T.StringType())
-)
+FOUND = T.StructType([T.StructField(c, NUMBERS) for c in ("start", "length", "period")])
+FOUND = FOUND.add("n_words", T.LongType()).add("text", T.StringType())
 
 
 @F.pandas_udf(FOUND)
@@ -227,14 +229,16 @@ def with_periodic_runs(docs: DataFrame, column: str = "periodic") -> DataFrame:
     """
     found = searched(F.col("text"))
     runs = F.arrays_zip(*[found[c].alias(c) for c in ("start", "length", "period")])
-    return docs.withColumn(column, F.struct(runs.alias("runs"), found["n_words"].alias("n_words"), found["text"].alias("text")))
+    columns = [runs.alias("runs"), found["n_words"].alias("n_words"), found["text"].alias("text")]
+    return docs.withColumn(column, F.struct(*columns))
 
 
 def strongest(runs: Column) -> Column:
     """The run with the most repeats of its period; of equal ones the first."""
 
     def stronger(best: Column, run: Column) -> Column:
-        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
 
     return F.reduce(runs, F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), stronger)
 

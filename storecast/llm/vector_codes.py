@@ -35,7 +35,9 @@ MAX_COMPONENT = 1 << 24
 # Bounds are rewritten after a round in which they left more than this share of the parts open.
 WORN_OUT = 0.25
 
-STATE = "vec_id long, label int, components array<int>, entry array<short>, stamp array<short>, near array<float>, far array<float>"
+BOUNDS = "entry array<short>, stamp array<short>, near array<float>, far array<float>"
+STATE = f"vec_id long, label int, components array<int>, {BOUNDS}"
+CODED = "vec_id long, label int, entry array<short>, error long"
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def moved(history: np.ndarray, rounds: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far each part's entry, and the farthest-moved other entry, now are from where they were in its round."""
+    """How far each part's entry, and the farthest-moved other one, now are from where they were in its round."""
     moves = np.sqrt(((history - history[-1]) ** 2).sum(axis=-1, dtype=np.float64))  # round, part, entry
     part = np.arange(moves.shape[1])
     own = moves[rounds, part, entries]
@@ -58,7 +60,9 @@ def moved(history: np.ndarray, rounds: np.ndarray, entries: np.ndarray) -> tuple
     return own, np.where(own == most, next_most, most)
 
 
-def assign(vectors: np.ndarray, history: np.ndarray, known: tuple[np.ndarray, ...] | None) -> tuple[tuple[np.ndarray, ...], int]:
+def assign(
+    vectors: np.ndarray, history: np.ndarray, known: tuple[np.ndarray, ...] | None
+) -> tuple[tuple[np.ndarray, ...], int]:
     """Each part's entry, stamp and two distances under the latest codebooks, and how many parts were measured.
 
     ``vectors`` has the axes vector, part and component, ``history`` round, part,
@@ -115,7 +119,7 @@ def with_bounds(history: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Itera
 
 
 def summed(history: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Per task the sum of the parts of each entry (``slot`` counts through the codebooks), their number, and the parts measured."""
+    """Per task the sum and number of each entry's parts, and how many were measured; ``slot`` counts through them."""
     parts, entries, width = history.shape[1:]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,7 +168,7 @@ def encode_vectors(
     spark, usable = vectors.sparkSession, usable_vectors(vectors)
     first = usable.orderBy(F.asc_nulls_last("vec_id"), "components").limit(entries).collect()
     if not first:
-        return spark.createDataFrame([], "vec_id long, label int, entry array<short>, error long"), np.zeros((parts, 0, 0), np.int64)
+        return spark.createDataFrame([], CODED), np.zeros((parts, 0, 0), np.int64)
     if len(first[0]["components"]) % parts:
         raise ValueError(f"vectors of {len(first[0]['components'])} components can't be cut into {parts} equal parts")
     start = stacked(pd.Series([r["components"] for r in first]), (parts, len(first[0]["components"]) // parts))
@@ -186,7 +190,7 @@ def encode_vectors(
         if measured > WORN_OUT * counts.sum():
             state = written(state)
         history = np.concatenate([history, latest[None]])
-    return state.mapInPandas(coded(history), "vec_id long, label int, entry array<short>, error long"), history[-1]
+    return state.mapInPandas(coded(history), CODED), history[-1]
 
 
 def encode_embeddings_from_corpus(spark: SparkSession, folder: str) -> DataFrame:
