@@ -53,6 +53,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/storecast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`checkpointed`, as a compressed Parquet table."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Runtime settings that suit large inputs: adaptive execution re-plans joins
 # and partition counts from measured sizes and splits skewed join partitions.
 SCALE_SETTINGS = {
