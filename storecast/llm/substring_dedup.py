@@ -92,7 +92,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``ranges`` of words at which repeated windows start, of each text (``id``, ``content``) that has any."""
     texts = keyed(docs)
     anchors = texts.mapInPandas(anchored(window), "id long, content int, anchor long, around long, start int, stop int")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "seeds")
     seeds = stored(anchors.join(shared, "anchor"), "seeds")
 
     place = F.struct("id", "content", "start", "stop")
@@ -111,8 +111,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     windows = windows.mapInPandas(
         windows_around(window), "id long, content int, anchor long, words long, at int, single boolean"
     )
-    repeated = windows.groupBy("anchor", "words").count().where("count > 1").select("anchor", "words")
-    partly = windows.where("single").join(repeated, ["anchor", "words"])
+    # Joined on another key than the groups have, so that Spark deals both sides out anew and can split a frequent one.
+    seen = F.struct("anchor", "words").alias("seen")
+    repeated = windows.groupBy("anchor", "words").count().where("count > 1").select(seen)
+    partly = windows.where("single").withColumn("seen", seen).join(repeated, "seen")
     partly = partly.select(*PLACE, F.col("at").alias("start"), F.expr("at + 1").alias("stop"))
     return whole.union(partly).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.session import new_run_dir
+from storecast.session import stored
 
 SCALE = 4096
 PARTS = 8
@@ -173,12 +173,9 @@ def encode_vectors(
         raise ValueError(f"vectors of {len(first[0]['components'])} components can't be cut into {parts} equal parts")
     start = stacked(pd.Series([r["components"] for r in first]), (parts, len(first[0]["components"]) // parts))
     history = start.transpose(1, 0, 2)[None]
-    folder = new_run_dir(spark, "vectors")
 
     def written(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{len(history) - 1}"
-        rows.mapInPandas(with_bounds(history), STATE).write.parquet(path)
-        return spark.read.parquet(path)
+        return stored(rows.mapInPandas(with_bounds(history), STATE), "vectors")
 
     state = written(usable)
     for _ in range(rounds):
@@ -187,7 +184,7 @@ def encode_vectors(
         measured, totals = totals[-1], totals[:-1].reshape(*history.shape[1:3], -1)
         counts, latest = totals[..., -1:], history[-1]
         latest = np.where(counts > 0, totals[..., :-1] // np.maximum(counts, 1), latest)
-        if measured > WORN_OUT * counts.sum():
+        if len(history) > 1 and measured > WORN_OUT * counts.sum():
             state = written(state)
         history = np.concatenate([history, latest[None]])
     return state.mapInPandas(coded(history), CODED), history[-1]
