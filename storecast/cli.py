@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storecast.jobs import customer_weather_cdc, sales_extract
 from storecast.jobs.csv_load import TRANSACTIONS_CSV, WEATHER_CSV, StagedCsvLoad
+from storecast.jobs.daily_refresh import DailyRefresh
+from storecast.jobs.weather_ingest import ResponseStore, ingest_weather
 from storecast.plans import columns, customer_weather, quality, raw, sales, series, stage, views, weather
 from storecast.plans.raw import raw_customers, raw_customers_next
 from storecast.plans.weather import landed_weather
 from storecast.session import apply_scale_settings
+from storecast.sources.jdbc import JdbcSettings
+from storecast.sources.weather_api import HttpArchiveTransport, Transport
 
 # Reports by name; each reads the landed tables of a folder.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -90,10 +94,26 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("sales-extract", help="snapshot the sales tables from the source database")
     e.add_argument("--stage", required=True)
     e.add_argument("--partitions", type=int, default=8)
+
+    for name, text in (
+        ("weather-ingest", "ask the weather archive for all open requests and land one combined run"),
+        ("daily-refresh", "land sales and weather, and bring view and change table up to date"),
+    ):
+        w = sub.add_parser(name, help=text)
+        w.add_argument("--requests", required=True, help="Parquet table of weather requests")
+        w.add_argument("--responses", required=True, help="folder of the stored responses")
+        w.add_argument("--stage", required=True)
+        w.add_argument("--clock", type=_clock, default=None, help="UTC time of the run; now if left out")
+    w.add_argument("--table", required=True, help="folder of the customer-weather change table")
+    w.add_argument("--partitions", type=int, default=8)
     return p
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    archive: Callable[[], Transport] = HttpArchiveTransport,
+) -> int:
     args = _parser().parse_args(argv)
     if spark is None:
         spark = SparkSession.builder.appName(f"storecast-{args.command}").getOrCreate()
@@ -114,10 +134,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         listing = stage.stage_listing(spark, args.landing).where(f"stage = '{stage_name}'")
         load.run(listing, stage.stage_lines(spark, args.landing), files_per_commit=args.files_per_commit)
     elif args.command == "sales-extract":
-        from storecast.sources.jdbc import JdbcSettings
-
         source = sales_extract.jdbc_source(spark, JdbcSettings.from_env(), args.partitions)
         sales_extract.extract_sales(spark, source, args.stage).show(truncate=False)
+    elif args.command in ("weather-ingest", "daily-refresh"):
+        clock = args.clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        store, requests = ResponseStore(spark, args.responses), spark.read.parquet(args.requests)
+        if args.command == "weather-ingest":
+            print(ingest_weather(spark, requests, store, archive, clock, args.stage))
+        else:
+            source = sales_extract.jdbc_source(spark, JdbcSettings.from_env(), args.partitions)
+            changes = customer_weather_cdc.CustomerWeatherCdc(spark, args.table)
+            DailyRefresh(spark, args.stage, store, changes).run(source, requests, archive, clock).show(truncate=False)
     return 0
 
 

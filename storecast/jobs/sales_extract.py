@@ -1,8 +1,8 @@
 """Sales extract: snapshot retail tables, validate each snapshot, publish it.
 
-Each table is read whole from the source and written to a staging folder.
-The written snapshot is checked (row, null-key and duplicate-key counts) and
-only then replaces ``<table>.parquet`` in the sales stage.  An empty table
+Each table is read whole from the source and written to a work folder outside
+the stage.  The written snapshot is checked (row, null-key and duplicate-key
+counts) and only then moved to ``<table>.parquet`` in the sales stage.  An empty table
 fails the job at that table, so no later table is landed; null and duplicate
 keys only warn.  The report is one row per landed table.
 """
@@ -10,14 +10,14 @@ keys only warn.  The report is one row per landed table.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from storecast.operators.quality import QualityGateError, enforce_gate, table_quality
 from storecast.session import new_run_dir
+from storecast.sinks.publish import publish, work_folder
 from storecast.sources.jdbc import JdbcSettings, jdbc_table_scan
 from storecast.sources.landed import read_landed
 from storecast.tables import key_of
@@ -38,6 +38,15 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def prepare_snapshot(source: DataFrame, table: str, folder: str) -> Row:
+    """Write a table to ``<folder>/<table>.parquet`` and check what was written; returns its report."""
+    path = f"{folder}/{table}.parquet"
+    source.write.parquet(path)
+    report = table_quality(source.sparkSession.read.parquet(path), table, key_of(table)).first()
+    enforce_gate([report])
+    return report
+
+
 def extract_sales(
     spark: SparkSession,
     read_source: Callable[[str], DataFrame],
@@ -45,15 +54,10 @@ def extract_sales(
     tables: Sequence[str] = EXTRACT_TABLES,
 ) -> DataFrame:
     """Land each table as ``<stage_root>/<table>.parquet`` and report on it."""
-    staging = f"{stage_root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    reports = []
+    work, reports = work_folder(stage_root), []
     for table in tables:
-        staged = f"{staging}/{table}.parquet"
-        read_source(table).write.parquet(staged)
-        snapshot = spark.read.parquet(staged)
-        report = table_quality(snapshot, table, key_of(table)).first()
-        enforce_gate([report])
-        snapshot.write.mode("overwrite").parquet(f"{stage_root.rstrip('/')}/{table}.parquet")
+        report = prepare_snapshot(read_source(table), table, work)
+        publish(spark, {f"{work}/{table}.parquet": f"{stage_root.rstrip('/')}/{table}.parquet"}, work)
         log.info("landed %s: %d rows", table, report["row_count"])
         reports.append(tuple(report))
     return spark.createDataFrame(reports, REPORT_SCHEMA)

@@ -1,11 +1,13 @@
 """Weather ingest: fetch what is missing, flatten every response, land one run.
 
 Stored responses are kept in an append-only store, so a request that has been
-answered is never sent again.  Each run fetches only requests with no stored
-response, checks every response (a series whose arrays do not match its day
-spine fails the run before anything is stored or landed), stores the new
-responses, and lands the daily rows of all stored responses as one combined
-file named by the run clock.
+answered is never sent again.  Open requests are sent in waves, and each wave's
+answers are committed to the store before the next one starts.  A request that
+stays without an answer fails the run after the last wave; all answers received
+stay stored, so the next run sends only the open requests.  Otherwise the daily
+rows of all stored responses are landed as one combined file named by the run
+clock; a response whose arrays do not match its day spine fails the run before
+anything is landed.
 """
 
 from __future__ import annotations
@@ -14,19 +16,32 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storecast.plans.series import series_to_rows
 from storecast.session import new_run_dir
 from storecast.sinks.files import land_combined
 from storecast.sinks.versioned import CommitLog
 from storecast.sources.landed import read_landed
-from storecast.sources.weather_api import SERIES_SCHEMA, Transport, fetch_missing_only, weather_api_scan
-
+from storecast.sources.weather_api import (
+    DEFAULT_BACKOFF,
+    OUTCOME_SCHEMA,
+    REQUEST_COLUMNS,
+    SERIES_SCHEMA,
+    Transport,
+    fetch_missing_only,
+    weather_api_outcomes,
+)
 
 # Concurrent fetch tasks (and HTTP sessions) of one ingest run.
 DEFAULT_FETCH_TASKS = 8
+# Requests whose answers are committed together; a run that is killed loses the answers of one wave at most.
+WAVE_REQUESTS = 1000
+
+
+class UnansweredRequestError(RuntimeError):
+    """Raised when requests have no answer after all retries."""
 
 
 class ResponseStore:
@@ -39,17 +54,42 @@ class ResponseStore:
         self.log = CommitLog(spark, root)
 
     def read(self) -> DataFrame:
-        names = [f.name for f in SERIES_SCHEMA.fields]
-        base = (self.initial.select(*names) if self.initial is not None else self.spark.createDataFrame([], SERIES_SCHEMA))
+        base = self.spark.createDataFrame([], SERIES_SCHEMA) if self.initial is None else self.initial
+        base = base.select(*SERIES_SCHEMA.names)
         paths = [r["path"] for r in self.log.entries().select("path").collect()]
         if not paths:
             return base
-        return base.unionByName(self.spark.read.schema(SERIES_SCHEMA).parquet(*paths))
+        stored = self.spark.read.schema(OUTCOME_SCHEMA).parquet(*paths).where("error IS NULL")
+        return base.unionByName(stored.drop("error"))
 
-    def append(self, responses: DataFrame) -> None:
+    def append(self, outcomes: DataFrame) -> DataFrame:
+        """Commit the answers among a wave's outcomes; returns the requests without one."""
         path = f"{self.root}/batches/b-{uuid.uuid4().hex}"
-        responses.write.parquet(path)
+        outcomes.write.parquet(path)
         self.log.append(0, path, None, None)
+        return self.spark.read.schema(OUTCOME_SCHEMA).parquet(path).where("error IS NOT NULL")
+
+
+def fetch_open_requests(
+    requests: DataFrame,
+    store: ResponseStore,
+    transport_factory: Callable[[], Transport],
+    run_time: dt.datetime,
+    fetch_tasks: int = DEFAULT_FETCH_TASKS,
+    wave_requests: int = WAVE_REQUESTS,
+    backoff: float = DEFAULT_BACKOFF,
+) -> None:
+    """Store an answer to every request that has none; fail if one stays open."""
+    missing = fetch_missing_only(requests, store.read())
+    waves = -(-missing.count() // wave_requests)
+    wave_of = F.pmod(F.xxhash64(*REQUEST_COLUMNS), F.lit(waves))
+    unanswered, example = 0, None
+    for wave in range(waves):
+        sent = missing.where(wave_of == wave).repartition(fetch_tasks)
+        failed = store.append(weather_api_outcomes(sent, transport_factory, run_time, backoff=backoff))
+        unanswered, example = unanswered + failed.count(), example or failed.select("name", "error").first()
+    if unanswered:
+        raise UnansweredRequestError(f"{unanswered} weather requests without an answer, {example[0]}: {example[1]}")
 
 
 def ingest_weather(
@@ -59,26 +99,14 @@ def ingest_weather(
     transport_factory: Callable[[], Transport],
     run_time: dt.datetime,
     stage_root: str,
-    fetch_tasks: int | None = DEFAULT_FETCH_TASKS,
+    **fetching,
 ) -> str:
     """Run one ingest; returns the landed file's path.
 
-    Missing requests are spread over ``fetch_tasks`` tasks, so that many HTTP
-    sessions fetch at once.
+    Further arguments are those of :func:`fetch_open_requests`.
     """
-    missing = fetch_missing_only(requests, store.read())
-    fetched = weather_api_scan(missing, transport_factory, run_time, fetch_tasks=fetch_tasks).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        new = fetched.count()
-        rows = series_to_rows(store.read().unionByName(fetched))
-        rows.count()
-        if new:
-            store.append(fetched)
-        return land_combined(series_to_rows(store.read()), stage_root, run_time)
-    finally:
-        fetched.unpersist()
+    fetch_open_requests(requests, store, transport_factory, run_time, **fetching)
+    return land_combined(series_to_rows(store.read()), stage_root, run_time)
 
 
 # Clock of the registered ingest run.

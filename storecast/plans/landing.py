@@ -43,9 +43,9 @@ def parquet_combined_sink_from_landing(spark: SparkSession, landing: str) -> Dat
 
 def csv_per_location_sink_from_landing(spark: SparkSession, landing: str) -> DataFrame:
     rows = one_run(spark, landing)
-    run_dir = files.land_csv_per_location(rows, new_run_dir(spark, "weather_stage"), SINK_RUN_TIME, LANDED_WEATHER_COLUMNS)
+    paths = files.land_csv_per_location(rows, new_run_dir(spark, "weather_stage"), SINK_RUN_TIME, LANDED_WEATHER_COLUMNS)
     schema = T.StructType([rows.schema[c] for c in LANDED_WEATHER_COLUMNS])
-    return files.landed_csv_sets(spark, run_dir, schema)
+    return files.landed_csv_sets(spark, paths, schema)
 
 
 def clustered_write_from_landing(spark: SparkSession, landing: str) -> DataFrame:

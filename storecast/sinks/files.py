@@ -1,18 +1,20 @@
 """File sinks: fixed-name snapshots, weather run landings and clustered tables.
 
-Writers never overwrite a path they are reading from: when a frame reads its
-own target, it is first written to a fresh folder and replaced from there.
+Everything is written to a work folder beside the stage first and moved into
+place when it is complete (see :mod:`storecast.sinks.publish`), so a failed write
+leaves the stage as it was, and a frame may read the snapshot that it replaces.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storecast.session import new_run_dir
+from storecast.sinks.publish import publish, work_folder
 
 WEATHER_FOLDER = "weathers_data"
 FILE_SET_COLUMN = "file_set"
@@ -33,19 +35,11 @@ def stamp_of(run_time: dt.datetime) -> str:
     return run_time.strftime("%Y-%m-%d_%H-%M-%S")
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    prefix = path.rstrip("/").split("://")[-1]
-    return any(prefix in f for f in df.inputFiles())
-
-
 def write_snapshot(spark: SparkSession, df: DataFrame, stage_root: str, table: str) -> str:
     """Replace ``<stage_root>/<table>.parquet`` with ``df``; returns the path."""
-    target = f"{stage_root.rstrip('/')}/{table}.parquet"
-    if _reads_from(df, target):
-        staging = new_run_dir(spark, f"snapshot-{table}")
-        df.write.parquet(staging)
-        df = spark.read.parquet(staging)
-    df.write.mode("overwrite").parquet(target)
+    target, work = f"{stage_root.rstrip('/')}/{table}.parquet", work_folder(stage_root)
+    df.write.parquet(f"{work}/{table}.parquet")
+    publish(spark, {f"{work}/{table}.parquet": target}, work)
     return target
 
 
@@ -70,30 +64,44 @@ def landed_location_sets(spark: SparkSession, run_dir: str) -> DataFrame:
     return back.groupBy("location", F.col(FILE_SET_COLUMN).alias("file_name")).agg(F.count("*").alias("rows"))
 
 
+def combined_name(run_time: dt.datetime) -> str:
+    """Stage-relative path of a combined weather run."""
+    return f"{WEATHER_FOLDER}/all_weather_data_{stamp_of(run_time)}.parquet"
+
+
 def land_combined(rows: DataFrame, stage_root: str, run_time: dt.datetime, single_file: bool = False) -> str:
     """Write all locations of a run as ``all_weather_data_<stamp>.parquet``; returns its path."""
-    path = f"{stage_root.rstrip('/')}/{WEATHER_FOLDER}/all_weather_data_{stamp_of(run_time)}.parquet"
-    (rows.repartition(1) if single_file else rows).write.parquet(path)
+    name, work = combined_name(run_time), work_folder(stage_root)
+    (rows.repartition(1) if single_file else rows).write.parquet(f"{work}/{name}")
+    path = f"{stage_root.rstrip('/')}/{name}"
+    publish(rows.sparkSession, {f"{work}/{name}": path}, work)
     return path
 
 
-def land_csv_per_location(rows: DataFrame, stage_root: str, run_time: dt.datetime, columns: list[str]) -> str:
-    """One CSV file with a header per location, ``location`` kept in the file.
+def land_csv_per_location(rows: DataFrame, stage_root: str, run_time: dt.datetime, columns: list[str]) -> list[str]:
+    """One CSV file with a header per location, ``location`` kept in the file; returns the paths.
 
-    Rows are grouped so each location is written by one task into one file.
+    A location is one file by contract, so one task writes it.  Files get their
+    names, ``<location>_weather_data_<stamp>.csv``, when they are published.
     """
-    run_dir = f"{stage_root.rstrip('/')}/{WEATHER_FOLDER}/csv_{stamp_of(run_time)}"
-    named = rows.select(*columns).withColumn(
-        FILE_SET_COLUMN, F.concat(F.col("location"), F.lit(f"_weather_data_{stamp_of(run_time)}.csv"))
-    )
-    named.repartition(FILE_SET_COLUMN).write.partitionBy(FILE_SET_COLUMN).options(**CSV_WRITE_OPTIONS).csv(run_dir)
-    return run_dir
-
-
-def landed_csv_sets(spark: SparkSession, run_dir: str, schema: T.StructType) -> DataFrame:
-    """``location, file_name, rows`` of a per-location CSV landing, read back."""
-    back = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true").schema(schema).csv(run_dir)
-    return back.groupBy("location", F.col(FILE_SET_COLUMN).alias("file_name")).agg(F.count("*").alias("rows"))
+    spark, work = rows.sparkSession, work_folder(stage_root)
+    file_set = F.regexp_replace("location", "/", "_").alias(FILE_SET_COLUMN)
+    named = rows.select(*columns, file_set).repartition(FILE_SET_COLUMN)
+    named.write.partitionBy(FILE_SET_COLUMN).options(**CSV_WRITE_OPTIONS).csv(f"{work}/csv")
+    written = spark.read.text(f"{work}/csv").select(FILE_SET_COLUMN, "_metadata.file_path").distinct().collect()
+    folder = f"{stage_root.rstrip('/')}/{WEATHER_FOLDER}"
+    moves = {
+        f"{work}/csv/" + unquote(r["file_path"].rsplit("/csv/", 1)[-1]): f"{folder}/{r[FILE_SET_COLUMN]}_weather_data_{stamp_of(run_time)}.csv"
+        for r in written
+    }
+    publish(spark, moves, work)
+    return sorted(moves.values())
+
+
+def landed_csv_sets(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """``location, file_name, rows`` of per-location CSV files, read back."""
+    back = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true").schema(schema).csv(paths)
+    return back.groupBy("location", F.col("_metadata.file_name").alias("file_name")).agg(F.count("*").alias("rows"))
 
 
 def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partitions: int | None = None) -> str:

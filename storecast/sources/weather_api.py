@@ -5,8 +5,11 @@ one transport (one HTTP session) per partition, retrying failures with
 exponential backoff.  Each answer becomes one raw series row: the request,
 the fetch time, the coordinates the service answered with, the regular day
 spine (start, end, step in epoch seconds) and one JSON array text per daily
-variable.  A transport may also report that a request has no answer yet; such
-requests produce no row and stay pending.
+variable.  A transport may also report that a request has no answer yet.
+
+:func:`weather_api_outcomes` has a row for every request, with the error where
+there is no answer, so that one failure costs no other answer.
+:func:`weather_api_scan` has answers only and fails on the first error.
 """
 
 from __future__ import annotations
@@ -153,6 +156,35 @@ def series_row(request: dict, response: dict, fetched_at: dt.datetime) -> dict:
     return row
 
 
+OUTCOME_SCHEMA = T.StructType([*SERIES_SCHEMA.fields, T.StructField("error", T.StringType())])
+NO_ANSWER = "no answer yet"
+
+
+def weather_api_outcomes(
+    requests: DataFrame,
+    transport_factory: Callable[[], Transport],
+    fetched_at: dt.datetime,
+    retries: int = DEFAULT_RETRIES,
+    backoff: float = DEFAULT_BACKOFF,
+) -> DataFrame:
+    """One row per request: the raw series, or only the request and its last ``error``."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        transport = transport_factory()
+        for pdf in batches:
+            rows = []
+            for request in pdf.to_dict("records"):
+                try:
+                    response = fetch_with_retries(transport, request, retries, backoff)
+                    row = {"error": NO_ANSWER} if response is None else series_row(request, response, fetched_at)
+                except Exception as error:
+                    row = {"error": f"{type(error).__name__}: {error}"}
+                rows.append({c: request[c] for c in REQUEST_COLUMNS} | row)
+            yield pd.DataFrame(rows, columns=OUTCOME_SCHEMA.names, dtype=object)
+
+    return requests.mapInPandas(scan, OUTCOME_SCHEMA)
+
+
 def weather_api_scan(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],

@@ -1,4 +1,6 @@
 import datetime as dt
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from storecast.plans import landing as L
 from storecast.plans import views as V
 from storecast.plans.customer_weather import customer_weather_city_from_landing
 from storecast.sinks import files
+from storecast.sinks.publish import publish
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
@@ -26,6 +29,24 @@ def test_landing_matches_sql(spark, query, sql):
     assert_same_rows(query(spark, data_dir()), duck().execute(sql).fetchall())
 
 
+def test_failed_write_leaves_the_old_snapshot(spark, scratch):
+    path = files.write_snapshot(spark, spark.range(3), scratch + "/stage", "customers")
+    broken = spark.range(5).withColumn("id", F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception, match="lost"):
+        files.write_snapshot(spark, broken, scratch + "/stage", "customers")
+    assert spark.read.parquet(path).count() == 3
+    assert os.listdir(scratch + "/stage") == ["customers.parquet"]
+
+
+def test_failed_publishing_is_undone(spark, scratch):
+    for name in ("a", "b", "new_a"):
+        spark.range(len(name)).write.parquet(f"{scratch}/{name}")
+    moves = {f"{scratch}/new_a": f"{scratch}/a", f"{scratch}/missing": f"{scratch}/b"}
+    with pytest.raises(Exception):
+        publish(spark, moves, scratch + "/work")
+    assert [spark.read.parquet(f"{scratch}/{name}").count() for name in ("a", "b", "new_a")] == [1, 1, 5]
+
+
 def test_snapshot_written_twice_keeps_one_copy(spark, scratch):
     df = spark.read.parquet(data_dir() + "/customers.parquet")
     files.write_snapshot(spark, df, scratch, "customers")
@@ -49,9 +70,10 @@ def test_per_location_sets_read_back_exactly(spark, scratch):
 def test_csv_round_trip_is_exact(spark, scratch):
     rows = L.one_run(spark, data_dir()).select(*L.LANDED_WEATHER_COLUMNS)
     quoted = rows.withColumn("location", F.when(F.col("location") == "paris", F.lit('par, "is"\nx ')).otherwise(F.col("location")))
-    run_dir = files.land_csv_per_location(quoted, scratch, L.SINK_RUN_TIME, L.LANDED_WEATHER_COLUMNS)
-    back = spark.read.options(**files.CSV_WRITE_OPTIONS).option("multiLine", "true").schema(rows.schema).csv(run_dir)
-    back = back.drop(files.FILE_SET_COLUMN)
+    paths = files.land_csv_per_location(quoted, scratch + "/stage", L.SINK_RUN_TIME, L.LANDED_WEATHER_COLUMNS)
+    assert f"{scratch}/stage/weathers_data/berlin_weather_data_2025-03-01_06-00-00.csv" in paths
+    assert all(Path(p).is_file() for p in paths)
+    back = spark.read.options(**files.CSV_WRITE_OPTIONS).option("multiLine", "true").schema(rows.schema).csv(paths)
     assert back.exceptAll(quoted).count() == 0 and quoted.exceptAll(back).count() == 0
 
 

@@ -1,11 +1,30 @@
 import datetime as dt
+import uuid
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from storecast.jobs.weather_ingest import FETCH_MISSING_ONLY_SQL, ResponseStore, fetch_missing_only_from_landing, ingest_weather
+from storecast.jobs.customer_weather_cdc import latest_combined_run
+from storecast.jobs.weather_ingest import (
+    FETCH_MISSING_ONLY_SQL,
+    ResponseStore,
+    UnansweredRequestError,
+    fetch_missing_only_from_landing,
+    ingest_weather,
+)
 from storecast.plans.series import series_to_rows
+from storecast.plans.weather import raw_weather
 from storecast.sources.landed import read_landed
-from storecast.sources.weather_api import DAILY_VARIABLES, fetch_with_retries, parse_archive_response, weather_api_scan
+from storecast.sources.stage import PinnedParquetTable
+from storecast.sources.weather_api import (
+    DAILY_VARIABLES,
+    fetch_with_retries,
+    parse_archive_response,
+    request_table,
+    weather_api_scan,
+)
+from storecast.tables import WEATHER
 from tests.conftest import assert_same_rows, data_dir, duck
 
 
@@ -62,6 +81,51 @@ def test_ingest_fetches_missing_once_and_lands_all(spark, scratch):
     assert spark.read.parquet(again).count() == landed.count()
 
 
+class Choosy(FakeArchive):
+    """Fails for one made-up place as long as a file exists, and notes every request."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def fetch(self, request):
+        (self.folder / f"asked-{uuid.uuid4().hex}").write_text(request["name"])
+        if request["name"] == "p3" and (self.folder / "down").exists():
+            raise OSError("connection reset")
+        return super().fetch(request)
+
+
+def test_answers_outlive_a_failed_run(spark, tmp_path):
+    places = [(f"p{i}", float(i), 0.0) for i in range(6)]
+    requests = request_table(spark, places, dt.date(2024, 1, 1), dt.date(2024, 1, 2), "UTC")
+    store, stage = ResponseStore(spark, f"{tmp_path}/store"), f"{tmp_path}/stage"
+
+    def ingest(day):
+        run = dict(run_time=dt.datetime(2025, 3, day), stage_root=stage, wave_requests=2, backoff=0.0)
+        return ingest_weather(spark, requests, store, lambda: Choosy(tmp_path), **run)
+
+    def asked():
+        return Counter(p.read_text() for p in tmp_path.glob("asked-*"))
+
+    (tmp_path / "down").touch()
+    with pytest.raises(UnansweredRequestError, match="1 weather requests without an answer, p3: OSError"):
+        ingest(1)
+    assert store.read().count() == 5 and not Path(stage).exists() and asked()["p3"] == 6
+    (tmp_path / "down").rename(tmp_path / "up")
+    assert spark.read.parquet(ingest(2)).count() == 12
+    assert asked() == {"p3": 7} | {f"p{i}": 1 for i in (0, 1, 2, 4, 5)}
+
+
+def test_landed_runs_are_raw_weather(spark, scratch):
+    requests = request_table(spark, [("berlin", 52.52, 13.41)], dt.date(2024, 1, 1), dt.date(2024, 1, 2), "UTC")
+    store = ResponseStore(spark, scratch + "/store")
+    for day in (1, 2):
+        ingest_weather(spark, requests, store, FakeArchive, dt.datetime(2025, 3, day), scratch + "/stage")
+    table = PinnedParquetTable(spark, scratch + "/stage", WEATHER.pattern)
+    table.define()
+    assert raw_weather(table.read()).count() == 4
+    assert latest_combined_run(table.read()).count() == 2
+
+
 def test_scan_builds_series_rows(spark):
     requests = read_landed(spark, data_dir(), "weather_requests").limit(3)
     rows = weather_api_scan(requests, FakeArchive, dt.datetime(2025, 3, 1)).collect()
@@ -70,7 +134,7 @@ def test_scan_builds_series_rows(spark):
 
 
 def test_request_table_asks_for_every_variable(spark):
-    from storecast.sources.weather_api import REQUEST_COLUMNS, request_table
+    from storecast.sources.weather_api import REQUEST_COLUMNS
 
     df = request_table(spark, [("berlin", 52.52, 13.41), ("paris", 48.85, 2.35)], dt.date(2023, 1, 1), dt.date(2024, 12, 1), "Europe/London")
     rows = df.orderBy("name").collect()
