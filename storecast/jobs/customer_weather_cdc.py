@@ -29,7 +29,7 @@ from storecast.operators.merge import (
 )
 from storecast.plans.customer_weather import CDC_SOURCE_COLUMNS, customer_weather_all
 from storecast.plans.raw import raw_customers, raw_customers_next
-from storecast.plans.weather import COMBINED_FILE_REGEX, STAMP_REGEX, full_match, landed_weather, raw_weather
+from storecast.plans.weather import landed_weather, latest_combined_file, raw_weather
 from storecast.session import new_run_dir
 from storecast.sinks.versioned import VersionedTable
 
@@ -66,9 +66,7 @@ SECOND_RUN = dt.datetime(2025, 3, 2)
 
 def latest_combined_run(weather_rows: DataFrame) -> DataFrame:
     """Raw weather of the combined run file with the greatest stamp."""
-    combined = weather_rows.where(full_match("file_name", COMBINED_FILE_REGEX))
-    latest = combined.select(F.max(F.regexp_extract("file_name", STAMP_REGEX, 1))).scalar()
-    return raw_weather(combined.where(F.regexp_extract("file_name", STAMP_REGEX, 1) == latest))
+    return raw_weather(latest_combined_file(weather_rows))
 
 
 def cdc_source(customers: DataFrame, weather: DataFrame) -> DataFrame:

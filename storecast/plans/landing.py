@@ -106,33 +106,3 @@ CSV_PER_LOCATION_SINK_SQL = """
 SELECT location, location || '_weather_data_2025-03-01_06-00-00.csv' AS file_name, count(*) AS rows
 FROM weather_daily WHERE file_name = 'all_weather_data_2025-01-15_06-00-00.parquet' GROUP BY location"""
 PARQUET_SNAPSHOT_SINK_SQL = "SELECT * FROM customers"
-
-
-
-def managed_tables_from_landing(spark: SparkSession, landing: str, namespace: str = "raw") -> DataFrame:
-    """Create or reset the typed retail tables of a namespace and fill them from the landing.
-
-    Each table is dropped and created again empty with its typed schema, then
-    the typed raw rows are inserted by name.  Returns each table's row count
-    as read back from the catalog.
-    """
-    from storecast.plans.raw import raw_table
-    from storecast.sinks.catalog import create_table, insert_by_name
-    from storecast.tables import RAW_SPECS
-
-    counts = []
-    for name, spec in RAW_SPECS.items():
-        rows = raw_table(spark, landing, spec)
-        qualified = create_table(spark, namespace, name, rows.schema, replace=True)
-        insert_by_name(rows, qualified)
-        counts.append(spark.table(qualified).agg(F.lit(qualified).alias("table_name"), F.count("*").alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-MANAGED_TABLES_SQL = "\nUNION ALL\n".join(
-    f"SELECT 'raw.{t}' AS table_name, count(*) AS row_count FROM {t}"
-    for t in ("customers", "sale_transactions", "stores", "inventory", "products", "sales_managers")
-)

@@ -45,6 +45,13 @@ def raw_weather(weather_rows: DataFrame, pattern: str | None = None) -> DataFram
     return external_table(combined, WEATHER)
 
 
+def latest_combined_file(weather_rows: DataFrame) -> DataFrame:
+    """Landed rows of the combined run file with the greatest stamp."""
+    combined = weather_rows.where(full_match("file_name", COMBINED_FILE_REGEX))
+    latest = combined.select(F.max(F.regexp_extract("file_name", STAMP_REGEX, 1))).scalar()
+    return combined.where(F.regexp_extract("file_name", STAMP_REGEX, 1) == latest)
+
+
 def filter_by_coordinates(raw: DataFrame, latitude: float, longitude: float) -> DataFrame:
     """Rows of one location, by exact double equality of both coordinates."""
     return raw.where((F.col("latitude") == F.lit(float(latitude))) & (F.col("longitude") == F.lit(float(longitude))))

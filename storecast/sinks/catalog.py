@@ -9,12 +9,13 @@ Spark's own ``DROP TABLE``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storecast.session import work_root
+from storecast.sinks.files import clustered
 
 NAMESPACES = ("staging", "raw", "analytics")
 
@@ -30,8 +31,12 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _ddl(schema: T.StructType, defaults: Mapping[str, str]) -> str:
+    columns = []
+    for f in schema.fields:
+        default = f" DEFAULT {defaults[f.name]}" if f.name in defaults else ""
+        columns.append(f"`{f.name}` {f.dataType.simpleString()}{default}")
+    return ", ".join(columns)
 
 
 def create_table(
@@ -41,10 +46,12 @@ def create_table(
     schema: T.StructType,
     replace: bool = False,
     cluster_by: Sequence[str] = (),
+    defaults: Mapping[str, str] | None = None,
 ) -> str:
     """Create an empty typed table; with ``replace`` an existing one is reset.
 
     Without ``replace`` an existing table is kept as it is, data included.
+    ``defaults`` holds SQL expressions for columns that an insert omits.
     Returns the qualified name.
     """
     ensure_namespace(spark, namespace)
@@ -52,7 +59,7 @@ def create_table(
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     comment = f" COMMENT 'clustered by {', '.join(cluster_by)}'" if cluster_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{comment}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema, defaults or {})}) USING parquet{comment}")
     return f"{namespace}.{table}"
 
 
@@ -60,9 +67,28 @@ def drop_table(spark: SparkSession, namespace: str, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
 
 
-def insert_by_name(df: DataFrame, qualified_name: str) -> None:
-    """Append rows to a catalog table, columns matched by name and cast to its types."""
+def insert_by_name(df: DataFrame, qualified_name: str, cluster_by: Sequence[str] = ()) -> None:
+    """Append rows to a catalog table, columns matched by name and cast to its types.
+
+    Columns that ``df`` lacks take their defaults, or null.  With ``cluster_by``
+    each new file covers a narrow range of these columns.
+    """
     spark = df.sparkSession
-    target = spark.table(qualified_name)
-    cols = [df[f.name].cast(f.dataType).alias(f.name) for f in target.schema.fields]
-    df.select(*cols).write.insertInto(qualified_name)
+    given = [f for f in spark.table(qualified_name).schema.fields if f.name in df.columns]
+    rows = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in given])
+    if cluster_by:
+        rows = clustered(rows, cluster_by)
+    names = ", ".join(f"`{f.name}`" for f in given)
+    spark.sql(f"INSERT INTO {qualified_name} ({names}) SELECT * FROM {{rows}}", rows=rows)
+
+
+def replace_table(
+    df: DataFrame, namespace: str, table: str, cluster_by: Sequence[str] = (), defaults: Mapping[str, str] | None = None
+) -> str:
+    """Replace a table as a whole: readers meet the old rows until all new ones are written."""
+    spark = df.sparkSession
+    new = create_table(spark, namespace, f"{table}__new", df.schema, True, cluster_by, defaults)
+    insert_by_name(df, new, cluster_by)
+    drop_table(spark, namespace, table)
+    spark.sql(f"ALTER TABLE {new} RENAME TO `{namespace}`.`{table}`")
+    return f"{namespace}.{table}"

@@ -8,6 +8,7 @@ leaves the stage as it was, and a frame may read the snapshot that it replaces.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,8 +105,8 @@ def landed_csv_sets(spark: SparkSession, paths: list[str], schema: T.StructType)
     return back.groupBy("location", F.col("_metadata.file_name").alias("file_name")).agg(F.count("*").alias("rows"))
 
 
-def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partitions: int | None = None) -> str:
-    """Write ``df`` range-partitioned and sorted on ``cluster_by``.
+def clustered(df: DataFrame, cluster_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``cluster_by``, ready to be written.
 
     Range partitioning keeps key ranges of files apart: two files touch at
     most at a shared endpoint value, and nulls sort first.  A row-hash
@@ -118,7 +119,12 @@ def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partitions:
     ranged = (
         df.repartitionByRange(partitions, *cols, tiebreak) if partitions else df.repartitionByRange(*cols, tiebreak)
     )
-    ranged.sortWithinPartitions(*cols).write.parquet(path)
+    return ranged.sortWithinPartitions(*cols)
+
+
+def clustered_write(df: DataFrame, path: str, cluster_by: list[str], partitions: int | None = None) -> str:
+    """Write ``df`` :func:`clustered`."""
+    clustered(df, cluster_by, partitions).write.parquet(path)
     return path
 
 
