@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from storecast.operators.quality import QualityGateError, enforce_gate, table_quality
 from storecast.session import new_run_dir
 from storecast.sinks.publish import publish, work_folder
-from storecast.sources.jdbc import JdbcSettings, jdbc_table_scan
+from storecast.sources.jdbc import JdbcSettings, JdbcSource, scan_table
 from storecast.sources.landed import read_landed
 from storecast.tables import key_of
 
@@ -66,8 +66,10 @@ def extract_sales(
 def jdbc_source(spark: SparkSession, settings: JdbcSettings, partitions: int = 8) -> Callable[[str], DataFrame]:
     """Whole-table reads from the sales database, split on each table's key."""
 
+    source = JdbcSource(spark, settings)
+
     def read(table: str) -> DataFrame:
-        return jdbc_table_scan(spark, settings, table, key_of(table), num_partitions=partitions)
+        return scan_table(source, table, key_of(table), partitions)
 
     return read
 

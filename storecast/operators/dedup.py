@@ -9,14 +9,34 @@ before the shuffle, which cuts a hot key down to one row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storecast.session import stored
 
-def latest_per_key(df: DataFrame, key: str, latest: str, tie_columns: list[str] | None = None) -> DataFrame:
+
+def _latest_first(df: DataFrame, key: str, latest: str, tie_columns: list[str] | None = None) -> list[Column]:
     ties = tie_columns if tie_columns is not None else [c for c in df.columns if c not in (key, latest)]
-    order = [F.col(latest).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ties]
-    w = Window.partitionBy(key).orderBy(*order)
+    return [F.col(latest).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ties]
+
+
+def with_superseded(df: DataFrame, key: str, latest: str, flag: str, spread: str) -> DataFrame:
+    """All rows, ``flag`` true for every row but the one per key that :func:`latest_per_key` keeps.
+
+    Of several copies of that row one is kept.  Rows are first ranked within each
+    value of ``spread``, a column of few values that has nothing to do with the
+    others, so that a very frequent key is ranked by many tasks.
+    """
+    order = _latest_first(df.drop(spread), key, latest)
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(key, spread).orderBy(*order)))
+    ranked = stored(ranked, "ranked")
+    first = ranked.where("_rank = 1")
+    first = first.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return first.unionByName(ranked.where("_rank > 1")).withColumn(flag, F.col("_rank") > 1).drop("_rank")
+
+
+def latest_per_key(df: DataFrame, key: str, latest: str, tie_columns: list[str] | None = None) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*_latest_first(df, key, latest, tie_columns))
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_rank", F.row_number().over(w))

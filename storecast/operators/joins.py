@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storecast.session import stored
+
 # Rows of the small side that may be broadcast.  Weather for one run is about
 # 700 rows per location, so this admits thousands of locations and runs.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -26,6 +28,23 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def with_match(
+    rows: DataFrame, column: str, keys: DataFrame, flag: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """All rows, ``flag`` true where ``column`` equals one of the ``keys`` (one column); null equals none.
+
+    The distinct keys are written first.  Up to a bound they are broadcast and the
+    rows stay where they are.  Beyond it both sides are shuffled, and as nothing
+    stands between that shuffle and the join, Spark can split a frequent key.
+    """
+    keys = keys.toDF("_key").where("_key IS NOT NULL").distinct().withColumn(flag, F.lit(True))
+    keys = stored(keys, "keys")
+    if keys.count() <= max_broadcast_rows:
+        keys = F.broadcast(keys)
+    joined = rows.join(keys, F.col(column) == F.col("_key"), "left").drop("_key")
+    return joined.withColumn(flag, F.col(flag).isNotNull())
+
+
 def join_small_side(
     big: DataFrame,
     small: DataFrame,

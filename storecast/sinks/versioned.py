@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -65,12 +65,17 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class VersionedTable:
-    """A table whose every commit is a complete new version."""
+    """A table whose every commit is a complete new version.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    With ``partition_by`` rows with different values of these columns are kept in
+    folders of their own, so one commit can publish several tables together.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = tuple(partition_by)
         self.log = CommitLog(spark, root)
 
     def current_version(self) -> int:
@@ -86,7 +91,8 @@ class VersionedTable:
         latest = self.log.latest()
         if latest is None:
             return self.spark.createDataFrame([], self.schema), 0
-        return self.spark.read.schema(self.schema).parquet(latest["path"]), int(latest["version"])
+        rows = self.spark.read.schema(self.schema).parquet(latest["path"])
+        return rows.select(*self.schema.names), int(latest["version"])
 
     def commit(
         self,
@@ -107,7 +113,7 @@ class VersionedTable:
             raise ConcurrentCommitError(f"table moved from version {base_version} to {current}")
         version = current + 1
         path = f"{self.root}/data/v{version:010d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        df.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(path)
         if before_commit is not None:
             before_commit(path)
         written = self.spark.read.parquet(path).count()

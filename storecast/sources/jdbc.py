@@ -1,19 +1,21 @@
-"""Source database reads over JDBC.
+"""Reads of source tables in key ranges, from a database over JDBC or from tables at hand.
 
-Connection settings come from the environment.  Whole tables are read in
-parallel key ranges: Spark's JDBC source splits ``[lower, upper)`` of a numeric
-column into ``num_partitions`` ranges, and its first and last ranges are open
-ended (the first also takes null keys), so the bounds only shape the split and
-never filter rows.  Connection and query errors raise.
+A :class:`Source` answers three questions: the least and greatest key of a table, its
+rows by ranges of the key, and the result of a query.  The ranges are predicates that
+every source applies in the same way.  The first and the last one are open-ended and
+the first also takes null keys, so bounds only shape the split and never filter rows.
+Connection settings come from the environment.  Connection and query errors raise.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Environment variables holding the sales database connection.
 ENV_HOST = "SALES_DB_HOST"
@@ -52,36 +54,80 @@ class JdbcSettings:
         )
 
 
-def jdbc_query_scan(spark: SparkSession, settings: JdbcSettings, query: str) -> DataFrame:
-    """Run ``query`` at the source and return its result."""
-    return settings.reader(spark).option("query", query).load()
-
-
-def key_bounds(spark: SparkSession, settings: JdbcSettings, table: str, column: str) -> tuple[int, int]:
-    row = jdbc_query_scan(spark, settings, f"SELECT min({column}) AS lo, max({column}) AS hi FROM {table}").first()
-    lo, hi = row["lo"], row["hi"]
-    return (0, 1) if lo is None else (int(lo), int(hi) + 1)
-
-
-def jdbc_table_scan(
-    spark: SparkSession,
-    settings: JdbcSettings,
-    table: str,
-    split_column: str | None = None,
-    lower: int | None = None,
-    upper: int | None = None,
-    num_partitions: int = 1,
-    fetch_size: int = 10_000,
-) -> DataFrame:
-    """Read a whole table, in ``num_partitions`` key ranges when a split column is given."""
-    reader = settings.reader(spark).option("dbtable", table).option("fetchsize", fetch_size)
-    if split_column and num_partitions > 1:
-        if lower is None or upper is None:
-            lower, upper = key_bounds(spark, settings, table, split_column)
-        reader = (
-            reader.option("partitionColumn", split_column)
-            .option("lowerBound", lower)
-            .option("upperBound", upper)
-            .option("numPartitions", num_partitions)
-        )
-    return reader.load()
+class Source(Protocol):
+    """Tables that can be read in ranges and queried."""
+
+    def read(self, table: str, ranges: Sequence[str]) -> DataFrame:
+        """Whole table, a task or more per range."""
+
+    def query(self, sql: str) -> DataFrame:
+        """Result of a query over the source's tables."""
+
+
+def key_ranges(column: str, least: int | None, greatest: int | None, ranges: int) -> list[str]:
+    """SQL conditions that give every row to exactly one of ``ranges`` ranges of an integer key."""
+    least, greatest = (0, 0) if least is None or greatest is None else (least, greatest)
+    width = greatest - least + 1
+    cuts = sorted({least + width * i // ranges for i in range(1, ranges)})
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
+def table_ranges(source: Source, table: str, column: str, ranges: int) -> list[str]:
+    """Ranges between the least and the greatest key that the source holds now."""
+    least, greatest = source.query(f"SELECT MIN({column}) AS least, MAX({column}) AS greatest FROM {table}").first()
+    return key_ranges(column, None if least is None else int(least), None if greatest is None else int(greatest), ranges)
+
+
+def scan_table(source: Source, table: str, column: str, ranges: int = 8) -> DataFrame:
+    """A whole source table, read in ranges of an integer key."""
+    return source.read(table, table_ranges(source, table, column, ranges))
+
+
+class JdbcSource:
+    """Tables of a database; every range is a query of its own, sent by a task of its own."""
+
+    def __init__(self, spark: SparkSession, settings: JdbcSettings, fetch_size: int = 10_000):
+        self.spark = spark
+        self.settings = settings
+        self.fetch_size = fetch_size
+
+    def read(self, table: str, ranges: Sequence[str]) -> DataFrame:
+        reader = self.settings.reader(self.spark).option("fetchsize", self.fetch_size)
+        return reader.jdbc(self.settings.url, table, predicates=list(ranges), properties={})
+
+    def query(self, sql: str) -> DataFrame:
+        return self.settings.reader(self.spark).option("query", sql).load()
+
+
+class TableSource:
+    """DataFrames under the names of source tables."""
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+        self.spark = spark
+        self.tables = tables
+
+    def read(self, table: str, ranges: Sequence[str], range_column: str | None = None) -> DataFrame:
+        """The rows that the ranges deliver, in one pass; a row of two ranges comes twice, a row of none not at all."""
+        numbers = F.array(*[F.when(F.expr(r), F.lit(i)) for i, r in enumerate(ranges, 1)])
+        rows = self.tables[table]
+        found = rows.select("*", F.explode(F.array_compact(numbers)).alias(range_column or "_range"))
+        return found if range_column else found.drop("_range")
+
+    def query(self, sql: str) -> DataFrame:
+        """The query's result; the names stand for the tables only while the query is analysed."""
+        before = {n: self.spark.table(n) for n in self.tables if self._is_view(n)}
+        try:
+            for name, rows in self.tables.items():
+                rows.createOrReplaceTempView(name)
+            return self.spark.sql(sql)
+        finally:
+            for name in self.tables:
+                self.spark.catalog.dropTempView(name)
+            for name, rows in before.items():
+                rows.createOrReplaceTempView(name)
+
+    def _is_view(self, name: str) -> bool:
+        return any(t.name == name.lower() and t.isTemporary for t in self.spark.catalog.listTables(pattern=name))

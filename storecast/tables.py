@@ -43,6 +43,11 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def ddl(self) -> str:
+        """The declared columns as text that Spark takes as a schema."""
+        return ", ".join(f"{c.name} {c.type}" for c in self.columns)
+
 
 def _ts(name: str) -> Column:
     return Column(name, "timestamp_ntz", kind="instant")
