@@ -30,7 +30,7 @@ from storecast.operators.merge import (
 from storecast.plans.customer_weather import CDC_SOURCE_COLUMNS, customer_weather_all
 from storecast.plans.raw import raw_customers, raw_customers_next
 from storecast.plans.weather import landed_weather, latest_combined_file, raw_weather
-from storecast.session import new_run_dir
+from storecast.session import new_run_dir, stored
 from storecast.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -131,22 +131,15 @@ class CustomerWeatherCdc:
             return None
 
 
-def _sources(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
-    weather = latest_combined_run(landed_weather(spark, landing))
-    first = cdc_source(raw_customers(spark, landing), weather)
-    second = cdc_source(raw_customers_next(spark, landing), weather)
-    return first, second
-
+def _before_second_run(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+    """The table committed by the first run, and the second run's source, both written once.
 
-def _after_first_run(spark: SparkSession, first: DataFrame) -> DataFrame:
-    """The table after the first run; a rejected first run leaves it empty."""
-    empty = spark.createDataFrame([], CDC_SCHEMA)
-    try:
-        check_unique_source(first, DEFAULT_KEYS)
-    except DuplicateSourceKeyError as err:
-        log.error("first change run rejected: %s", err)
-        return empty
-    return merge(empty, first, DEFAULT_KEYS, FIRST_RUN, CDC_SOURCE_COLUMNS)
+    A rejected first run leaves the table empty.
+    """
+    job = CustomerWeatherCdc(spark, new_run_dir(spark, "customer_weather_cdc"))
+    weather = latest_combined_run(landed_weather(spark, landing))
+    job.try_run(raw_customers(spark, landing), weather, FIRST_RUN)
+    return job.read(), stored(cdc_source(raw_customers_next(spark, landing), weather), "cdc_source")
 
 
 def customer_weather_cdc_job_from_landing(spark: SparkSession, landing: str) -> DataFrame:
@@ -163,20 +156,20 @@ def customer_weather_cdc_job_from_landing(spark: SparkSession, landing: str) ->
 
 
 def cdc_merge_insert_from_landing(spark: SparkSession, landing: str) -> DataFrame:
-    first, second = _sources(spark, landing)
-    return merge_inserts(_after_first_run(spark, first), second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS)
+    target, second = _before_second_run(spark, landing)
+    return merge_inserts(target, second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS)
 
 
 def cdc_merge_update_from_landing(spark: SparkSession, landing: str) -> DataFrame:
-    first, second = _sources(spark, landing)
+    target, second = _before_second_run(spark, landing)
     check_unique_source(second, DEFAULT_KEYS)
-    return merge_updates(_after_first_run(spark, first), second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS)
+    return merge_updates(target, second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS)
 
 
 def cdc_merge_upsert_from_landing(spark: SparkSession, landing: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    first, second = _sources(spark, landing)
+    target, second = _before_second_run(spark, landing)
     check_unique_source(second, keys)
-    return merge(_after_first_run(spark, first), second, keys, SECOND_RUN, CDC_SOURCE_COLUMNS)
+    return merge(target, second, keys, SECOND_RUN, CDC_SOURCE_COLUMNS)
 
 
 def _source_sql(customers_sql: str) -> str:
