@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storecast.llm.byte_bpe import SPLIT_PATTERN, rank_table, read_ranks
-from storecast.session import checkpointed
+from storecast.session import checkpointed, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+# Longer texts are encoded by the tokenizers library: a run of about a million blanks overflows tiktoken's stack.
+LONG_TEXT = 100_000
 PIECES_PER_GROUP = 50_000
 MAX_ROUNDS = 6
 
@@ -75,27 +79,40 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 @lru_cache(2)
-def tokenizer_of(rank_lines: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=rank_table(rank_lines), special_tokens={})
+def encoder_of(rank_lines: bytes, tokenizer: str) -> Callable[[str], list[int]]:
+    """Ids of a text; both libraries give the same ones, and tiktoken is much faster."""
+    short = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=rank_table(rank_lines), special_tokens={})
+    long = Tokenizer.from_str(tokenizer)
+    long.encode_special_tokens = True
 
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_TEXT:
+            return short.encode_ordinary(text)
+        return long.encode(text, add_special_tokens=False).ids
 
-def token_pieces(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    return encode
+
+
+def token_pieces(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Every document's tokens and a closing token, cut from the end into pieces of at most ``capacity``.
 
-    Only longer documents are cut, and only their first piece may be shorter.
+    Only longer documents are cut, and only their first piece may be shorter.  The
+    tokenizer's JSON file lies beside the rank file under the same name.
     """
     rank_lines = read_ranks(rank_file)
+    tokenizer = Path(rank_file).with_suffix(".json").read_text()
+    kind = "piece:int,start:bigint,length:bigint,ids_crc32:bigint" + ",ids:array<int>" * with_ids
 
-    @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
+    @F.pandas_udf(f"array<struct<{kind}>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = tokenizer_of(rank_lines).encode_ordinary
+        encode = encoder_of(rank_lines, tokenizer)
         for texts in batches:
             out = []
             for text in texts:
                 ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                cuts = enumerate(zip(edges, edges[1:]))
-                out.append([(i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in cuts])
+                cuts = [(i, a, b - a, ids[a:b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                out.append([(*c, zlib.crc32(part.tobytes()), *[part.tolist()] * with_ids) for *c, part in cuts])
             yield pd.Series(out, dtype=object)
 
     return docs.select("doc_id", F.inline(cut("text")))
@@ -157,6 +174,16 @@ def pack_documents(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOK
     return pack_pieces(token_pieces(docs, rank_file, capacity), capacity)
 
 
+def training_sequences(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """As :func:`pack_documents`, with the token ``ids`` of each piece.
+
+    Ids are written once and joined to their places, so packing moves lengths only.
+    """
+    pieces = token_pieces(docs, rank_file, capacity, with_ids=True)
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "tokens")
+    return pieces.join(pack_pieces(pieces.select("_piece", "length"), capacity).drop("length"), "_piece").drop("_piece")
+
+
 def pack_documents_from_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents of a corpus folder in sequences of up to 2048 tokens."""
     rank_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

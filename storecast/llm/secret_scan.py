@@ -233,14 +233,13 @@ def inner_data(data: bytes | mmap.mmap) -> Iterator[tuple[bytes | mmap.mmap, boo
 
 def kinds_within(data: bytes | mmap.mmap) -> tuple[set[int], bool]:
     """Kinds of the secrets in decompressed data and all its layers, and whether every layer was read to its end."""
-    kinds, complete, path, work = set(), True, [b""], [iter([(data, True)])]
+    kinds, complete, seen, work = set(), True, {hashlib.sha1(b"").digest()}, [iter([(data, True)])]
     while work:
         layer, whole = next(work[-1], (None, True))
         complete &= whole
         if layer is None:
             work.pop()
-            path.pop()
-        elif (own := hashlib.sha1(layer).digest()) not in path:
+        elif (own := hashlib.sha1(layer).digest()) not in seen:
             assigns = layer.find(b"=") >= 0 or layer.find(b":") >= 0
             if assigns and any(len(m[2]) >= MIN_ASSIGNED for m in BYTES_ASSIGN.finditer(layer)):
                 kinds.add(0)
@@ -248,7 +247,7 @@ def kinds_within(data: bytes | mmap.mmap) -> tuple[set[int], bool]:
                 kinds.add(1)
             if BYTES_HEX.search(layer):
                 kinds.add(2)
-            path.append(own)
+            seen.add(own)
             work.append(inner_data(layer))
     return kinds, complete
 
@@ -283,7 +282,16 @@ def unwrap_base64(layer: Layer) -> tuple[list[Layer], set[Span], bool]:
 def scan_text(text: str) -> tuple[list[Span], list[Span], bool]:
     """Plain secrets, all secrets of all layers as spans of the text, and whether every layer was read to its end."""
     base = find_secrets(text)
-    spans, work, complete = set(base), [Layer(text)], True
+    spans, work, complete, seen = set(base), [Layer(text)], True, set()
+
+    def queue(layer: Layer) -> None:
+        """Unescaping leaves base64 as it is, so a layer is often reached in two ways; it is scanned once."""
+        key = hashlib.sha1(layer.text.encode(errors="surrogatepass"))
+        key.update(np.asarray(layer.starts, np.int64))
+        if key.digest() not in seen:
+            seen.add(key.digest())
+            work.append(layer)
+
     while work:
         layer = work.pop()
         if layer.starts is not None:
@@ -291,9 +299,10 @@ def scan_text(text: str) -> tuple[list[Span], list[Span], bool]:
                 first, last = layer.origin(start, end)
                 spans.add((first, kind, last))
         if escaped := unwrap_escapes(layer):
-            work.append(escaped)
+            queue(escaped)
         inner, compressed, whole = unwrap_base64(layer)
-        work += inner
+        for found in inner:
+            queue(found)
         spans |= compressed
         complete &= whole
     return base, sorted(spans), complete
