@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from storecast.llm.jaccard_join import one_of_each_group
 from storecast.llm.line_dedup import without_repeated_passages
-from storecast.llm.packing import pack_documents
-from storecast.llm.quality_rules import keep_good_documents
+from storecast.llm.packing import training_sequences
+from storecast.llm.quality_rules import BLANKS, keep_good_documents
 from storecast.llm.secret_scan import redact_documents
 from storecast.session import new_run_dir
 
@@ -25,28 +25,32 @@ def recounted(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the current quality policy rejects."""
+    """Drop documents that the current quality policy rejects, null and empty texts among them."""
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete later copies of passages that repeat across documents."""
-    return recounted(without_repeated_passages(docs))
+    """Delete later copies of passages that repeat across documents, and documents that held nothing else.
+
+    A null text stays null; documents without words before this stage go too.
+    """
+    rest = without_repeated_passages(docs)
+    return recounted(rest.where(F.col("text").isNull() | (F.length(F.btrim("text", F.lit(BLANKS))) > 0)))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, with all rows that repeat it."""
     return one_of_each_group(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets by a mark."""
+    """Replace secrets by a mark; every document stays."""
     return recounted(redact_documents(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Pack the documents' tokens into sequences; every piece comes with its token ids and its place."""
+    return training_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
