@@ -8,6 +8,7 @@ equal windows have equal anchors at the same place.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -22,17 +23,22 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(8)
+def powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of a number, kept for later batches."""
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
 class StretchHashes:
     """Hashes of any stretch of words, from sums of the words' hashes times powers of a number."""
 
     def __init__(self, words: np.ndarray, multiplier: int):
-        def powers(base: int) -> np.ndarray:
-            out = np.full(len(words) + 1, base, np.uint64)
-            out[0] = 1
-            return np.multiply.accumulate(out)
-
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(words * powers(multiplier)[:-1])])
-        self.inverse = powers(pow(multiplier, -1, 1 << 64))
+        bits = max(20, len(words).bit_length())
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.add.accumulate(words * powers(multiplier, bits)[: len(words)], out=self.sums[1:])
+        self.inverse = powers(pow(multiplier, -1, 1 << 64), bits)
 
     def __call__(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mixed((self.sums[stop] - self.sums[start]) * self.inverse[start])

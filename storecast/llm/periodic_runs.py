@@ -214,7 +214,7 @@ def searched(texts: pd.Series) -> pd.DataFrame:
                 kept = [words[i] for i in np.flatnonzero(np.cumsum(cut[:-1]) == 0)]
             else:
                 kept = words
-            rows.append((start, length, period, len(words), " ".join(kept)))
+            rows.append((start, length, period, len(words), b" ".join(kept).decode()))
     return pd.DataFrame(rows, columns=FOUND.names)
 
 

@@ -91,7 +91,8 @@ def only(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``ranges`` of words at which repeated windows start, of each text (``id``, ``content``) that has any."""
     texts = keyed(docs)
-    anchors = texts.mapInPandas(anchored(window), "id long, content int, anchor long, around long, start int, stop int")
+    row = "id long, content int, anchor long, around long, start int, stop int"
+    anchors = stored(texts.mapInPandas(anchored(window), row), "anchors")
     shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "seeds")
     seeds = stored(anchors.join(shared, "anchor"), "seeds")
 
@@ -108,9 +109,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     differing = stored(differing.groupBy("place.id", "place.content").agg(ranges.alias("ranges")), "seeds")
     compared, _ = only(texts, differing)
     windows = compared.join(differing, PLACE).select(*PLACE, "text", *[F.col(f"ranges.{c}").alias(c) for c in RANGE])
-    windows = windows.mapInPandas(
-        windows_around(window), "id long, content int, anchor long, words long, at int, single boolean"
-    )
+    row = "id long, content int, anchor long, words long, at int, single boolean"
+    windows = stored(windows.mapInPandas(windows_around(window), row), "windows")
     # Joined on another key than the groups have, so that Spark deals both sides out anew and can split a frequent one.
     seen = F.struct("anchor", "words").alias("seen")
     repeated = windows.groupBy("anchor", "words").count().where("count > 1").select(seen)
@@ -146,7 +146,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, column: str = "
                 kept = words
                 if start is not None:
                     kept = [words[i] for i in np.flatnonzero(~covered(start, stop, len(words), window))]
-                rows.append((len(words), len(words) - len(kept), " ".join(kept)))
+                rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=kind.names)
 
     found = stored(repeated_windows(docs, window), "repeats")

@@ -58,7 +58,7 @@ def test_each_stage_removes_its_kind_and_keeps_clean_documents(stages):
     assert lines[200] == docs[200] and len(lines[201].split()) == 60
     assert len({300, 301} & set(out["near duplicates"])) == 1
     redacted = out["secret scan"][400]
-    assert "hunter" not in redacted and "bXkg" not in redacted and redacted.count("[secret]") == 2
+    assert "hunter" not in redacted and docs[400][-20:] not in redacted and redacted.count("[secret]") == 2
     assert all(out["secret scan"][i] == docs[i] for i in range(30))
 
 
