@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,5 +77,6 @@ class DailyRefresh:
         tables["weather"] = staged_table(self.spark, self.stage, WEATHER), "date_col"
         tables["customer_weather_city"] = self.spark.table(self.view), "weather_date"
         tables["customer_weather_cdc"] = self.changes.read(), "cdc_update_timestamp"
-        rows = [(name, *df.agg(F.count("*"), F.max(time)).first()) for name, (df, time) in tables.items()]
-        return self.spark.createDataFrame(rows, REPORT)
+        counts = [df.agg(F.lit(name), F.count("*"), F.max(time)) for name, (df, time) in tables.items()]
+        # Collected at once, as the next run replaces the files; one job counts all objects side by side.
+        return self.spark.createDataFrame(reduce(DataFrame.union, counts).collect(), REPORT)
