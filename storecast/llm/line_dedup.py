@@ -1,11 +1,17 @@
 """Removal of passages that repeat across documents, by winnowing over line hashes.
 
 A repeated passage often starts and ends inside a line, so the breaks of the
-text say little about it.  Instead, every word starts a line of 16 words, and
-of any 32 neighbouring lines the one with the smallest hash is selected as a
-fingerprint.  Two copies of a passage select the same ones, so only passages
-around fingerprints that occur more than once can repeat.  Those are compared
-as a whole, by a hash of all their words, and all but the first are deleted.
+text say little about it.  Instead, every word starts a line of 16 words.  Of any
+32 neighbouring lines one is selected as a fingerprint: the one whose first words
+have the smallest hash.  Copies of a passage select the same lines, so places are
+joined on these and matches are extended to both sides, over all passages that have
+selected the line:
+
+- Mostly all words around a shared line are the same in several places.  One hash
+  shows this, and all places but the first go.
+- Where the words around differ, every passage there is hashed and compared.  One
+  place stands for all that are alike, so this grows with the different texts around
+  a line, not with their copies.
 
 Everything is built from Spark expressions; no text leaves the JVM.
 """
@@ -17,15 +23,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm.quality_rules import BLANKS, let, split_words
-from storecast.session import checkpointed
+from storecast.llm.quality_rules import BLANKS, let
+from storecast.session import stored
 
 MIN_WORDS = 50
-# Both are powers of two.  A run of LINE_WORDS + WINDOW_LINES - 1 words always holds a fingerprint that depends on it alone.
 LINE_WORDS = 16
-WINDOW_LINES = 32
+WINDOW_LINES = 32  # LINE_WORDS + WINDOW_LINES - 1 words always hold a fingerprint that depends on them alone
 NO_ID = -(1 << 63)
 POSITION = (1 << 31) - 1
+BUCKETS = 1 << 20  # bounds what is broadcast, whatever the number of documents
 
 
 def document_key() -> Column:
@@ -33,31 +39,30 @@ def document_key() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text")).alias("doc")
 
 
-def with_following(values: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """Each value combined with the ``width - 1`` ones behind it; few steps suffice, as each reaches up to four times as far."""
+def word_hashes(text: Column) -> Column:
+    """A hash of every run of characters other than ASCII white space; splitting at one character is much faster than at a pattern."""
+    for blank in BLANKS.replace(" ", ""):
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.transform(F.array_remove(F.split(text, " "), ""), lambda w: F.hash(w))
 
-    def step(reach: int, parts: int) -> Callable[[Column], Column]:
-        return lambda v: F.transform(v, lambda x, i: combine(x, *[F.get(v, i + k * reach) for k in range(1, parts)]))
 
-    reach = 1
-    while reach < width:
-        parts = min(4, width // reach)
-        values, reach = let(values, step(reach, parts)), reach * parts
-    return values
+def fingerprints(words: Column, min_words: int) -> Column:
+    """The selected lines of a text (``key``).
 
+    Passages that start from word ``start`` up to ``stop`` have selected the line; ``around`` is a hash of all their words.
+    """
 
-def line_hashes(words: Column) -> Column:
-    """A hash of the line that starts at each word; the last words start none."""
-    lines = with_following(words, LINE_WORDS, F.xxhash64)
-    return let(lines, lambda h: F.slice(h, F.lit(1), F.greatest(F.lit(0), F.size(h) - LINE_WORDS + 1)))
+    def ordered(w: Column) -> Column:
+        """One number orders lines by the hash of their first words, then by position."""
 
+        def number(x: Column, i: Column) -> Column:
+            first = F.xxhash64(x, *[F.get(w, i + k) for k in (1, 2, 3)])
+            return F.shiftleft(F.shiftrightunsigned(first, 32), 31).bitwiseOR(i.cast("long"))
 
-def fingerprints(lines: Column) -> Column:
-    """The selected lines (``key``), each the minimum of the windows from ``start`` up to the next one's ``start``, its ``stop``."""
+        return F.transform(w, number)
 
-    def selected(ordered: Column) -> Column:
-        least = with_following(ordered, WINDOW_LINES, F.least)
-        return F.array_distinct(let(least, lambda v: F.slice(v, F.lit(1), F.size(v) - WINDOW_LINES + 1)))
+    def least(reach: int, parts: int) -> Callable[[Column], Column]:
+        return lambda v: F.transform(v, lambda x, i: F.least(x, *[F.get(v, i + k * reach) for k in range(1, parts)]))
 
     def place(v: Column) -> Column:
         return v.bitwiseAND(F.lit(POSITION)).cast("int")
@@ -67,79 +72,106 @@ def fingerprints(lines: Column) -> Column:
         own, last = F.get(marks, k), F.get(marks, k - 1)
         return F.when(k == 0, 0).when(own < last, place(own) - WINDOW_LINES + 1).otherwise(place(last) + 1)
 
-    def placed(marks: Column) -> Column:
+    passages = F.size(words) - min_words + 1
+
+    def ranges(marks: Column) -> Column:
+        stop = lambda k: F.when(k + 1 < F.size(marks), start(marks, k + 1)).otherwise(passages)
         return F.transform(
-            marks,
-            lambda v, k: F.struct(
-                F.get(lines, place(v)).alias("key"),
-                start(marks, k).alias("start"),
-                F.when(k + 1 < F.size(marks), start(marks, k + 1)).otherwise(F.size(lines)).alias("stop"),
-            ),
+            marks, lambda v, k: F.struct(place(v).alias("at"), start(marks, k).alias("start"), stop(k).alias("stop"))
         )
 
-    # One number orders lines by hash, then by position.
-    ordered = F.transform(lines, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 32), 31).bitwiseOR(i.cast("long")))
-    return let(let(ordered, selected), placed)
+    def hashed(r: Column) -> Column:
+        line = F.slice(words, r["at"] + 1, F.lit(LINE_WORDS))
+        around = F.slice(words, r["start"] + 1, r["stop"] - r["start"] + min_words - 1)
+        return F.struct(F.xxhash64(line).alias("key"), F.xxhash64(around).alias("around"), r["start"], r["stop"])
+
+    # Minima of windows of 4, 16 and 32 lines.
+    minima = let(let(let(let(words, ordered), least(1, 4)), least(4, 4)), least(16, 2))
+    selected = F.array_distinct(F.slice(minima, F.lit(1), passages))
+    return F.transform(let(selected, ranges), hashed)
 
 
 def passages(words: Column, ranges: Column, min_words: int) -> Column:
-    """Hash (``passage``) and first word (``at``) of every run of ``min_words`` words that starts in one of the ranges."""
-    last = F.size(words) - min_words
-    starts = F.transform(
-        F.filter(ranges, lambda r: r["start"] <= last), lambda r: F.sequence(r["start"], F.least(r["stop"] - 1, last))
-    )
-    offsets = [*range(0, min_words - LINE_WORDS, LINE_WORDS), min_words - LINE_WORDS]  # of lines that cover the run
-
-    def hashed(lines: Column) -> Column:
+    """Every run of ``min_words`` words that starts in one of the ranges: the range's ``key``, the run's hash and first word."""
+
+    def hashed(r: Column) -> Column:
         return F.transform(
-            F.flatten(starts),
-            lambda i: F.struct(F.xxhash64(*[F.get(lines, i + k) for k in offsets]).alias("passage"), i.alias("at")),
+            F.sequence(r["start"], r["stop"] - 1),
+            lambda i: F.struct(
+                r["key"].alias("key"), F.xxhash64(F.slice(words, i + 1, F.lit(min_words))).alias("passage"), i.alias("at")
+            ),
         )
 
-    return let(line_hashes(words), hashed)
+    return F.flatten(F.transform(ranges, hashed))
 
 
 def joined_runs(starts: Column, min_words: int) -> Column:
-    """Runs (``start``, ``stop``) of the words in any of the passages that start at these words."""
+    """Runs (``start``, ``stop``) of the words in any of the passages that start in these ranges, which don't overlap."""
+
+    def apart(left: Column, right: Column) -> Column:
+        return F.coalesce(right["start"] - left["stop"] >= min_words, F.lit(True))
 
     def joined(s: Column) -> Column:
-        first = F.filter(s, lambda x, k: F.coalesce(x - F.get(s, k - 1) > min_words, F.lit(True)))
-        last = F.filter(s, lambda x, k: F.coalesce(F.get(s, k + 1) - x > min_words, F.lit(True)))
-        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b + min_words).alias("stop")))
+        first = F.filter(s, lambda r, k: apart(F.get(s, k - 1), r))
+        last = F.filter(s, lambda r, k: apart(r, F.get(s, k + 1)))
+        return F.zip_with(
+            first, last, lambda a, b: F.struct(a["start"].alias("start"), (b["stop"] + min_words - 1).alias("stop"))
+        )
 
     return let(F.sort_array(starts), joined)
 
 
+def listed(docs: DataFrame, some: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents that may be among ``some``, or with ``left_anti`` the others, told apart without a shuffle.
+
+    Beyond a million documents in ``some``, more and more others pass as listed; a join must follow.
+    """
+    bucket = F.pmod(F.xxhash64("doc"), F.lit(BUCKETS)).alias("bucket")
+    return docs.select("*", bucket).join(F.broadcast(some.select(bucket).distinct()), "bucket", how).drop("bucket")
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document (``doc``) with later copies of passages, the runs of words to delete (``cut``)."""
     if min_words < LINE_WORDS + WINDOW_LINES - 1:
         raise ValueError(f"passages have {LINE_WORDS + WINDOW_LINES - 1} words or more")
-    text = F.coalesce("text", F.lit("")).alias("text")
-    words = F.transform(split_words(F.col("text")), lambda w: F.hash(w)).alias("words")
-    worded = docs.select("doc_id", text).select(document_key(), words).where(F.size("words") >= min_words)
-    marks = let(line_hashes(F.col("words")), fingerprints).alias("marks")
-    marked = checkpointed(worded.select("doc", "words", F.xxhash64("words").alias("content"), marks))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(document_key(), "text")
+
+    def marked(words: Column) -> Column:
+        marks = F.when(F.size(words) >= min_words, fingerprints(words, min_words))
+        return F.struct(F.xxhash64(words).alias("content"), F.size(words).alias("n"), marks.alias("marks"))
+
+    marks = texts.select("doc", let(word_hashes(F.col("text")), marked).alias("m")).where("m.marks IS NOT NULL")
+    marks = stored(marks.select("doc", "m.*"), "fingerprints")
 
     # Of texts with the same words the first is compared with others; the rest are repeats as a whole.
-    contents = marked.select("doc", "content", F.size("words").alias("n"))
-    owners = contents.groupBy("content").agg(F.min("doc").alias("owner"))
-    contents = checkpointed(contents.join(owners, "content"))
+    owners = marks.groupBy("content", "n").agg(F.min(F.struct("doc", "marks")).alias("first"))
+    owners = stored(owners.select("content", "n", "first.*"), "fingerprints")
+    copies = marks.select("doc", "content", "n").join(owners.select("content", "n", F.col("doc").alias("owner")), ["content", "n"])
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("n").alias("stop"))).alias("cut")
-    copies = contents.where(F.col("doc") > F.col("owner")).select("doc", whole).distinct()
-
-    placed = marked.select("content", "doc", F.inline("marks"))
-    place = F.struct("content", "start")
-    common = placed.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    ranges = F.collect_set(F.struct("start", "stop")).alias("ranges")
-    shared = placed.join(common.select("key"), "key", "left_semi").groupBy("doc").agg(ranges)
-    shared = shared.join(copies, "doc", "left_anti")
-    candidates = marked.select("doc", "words").join(shared, "doc")
-    placed = candidates.select("doc", F.inline(passages(F.col("words"), F.col("ranges"), min_words)))
+    copies = copies.where("doc > owner").select("doc", whole).distinct()
+
+    places = owners.select("doc", F.inline("marks"))
+    shared = places.groupBy("key").count().where("count > 1").select("key")
+    places = stored(places.join(shared, "key"), "fingerprints")
+    first = F.min(F.struct("doc", "start", "stop")).alias("first")
+    kinds = stored(places.groupBy("key", "around").agg(first, F.count("*").alias("n")), "fingerprints")
+    alike = places.join(kinds.where("n > 1").select("key", "around", "first"), ["key", "around"])
+    alike = alike.where("struct(doc, start) > struct(first.doc, first.start)").select("doc", "start", "stop")
+
+    # Where the words around one line differ, passages are compared.
+    differing = kinds.join(kinds.groupBy("key").count().where("count > 1").select("key"), "key").select("key", "first.*")
+    differing = differing.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "stop")).alias("ranges"))
+    differing = stored(differing, "fingerprints")
+    compared = listed(texts, differing).join(differing, "doc")
+    found = let(word_hashes(F.col("text")), lambda words: passages(words, F.col("ranges"), min_words))
+    found = stored(compared.select("doc", F.inline(found)), "passages")
     place = F.struct("doc", "at")
-    firsts = placed.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = placed.join(firsts.select("passage", "first"), "passage").where(place > F.col("first"))
-    later = later.groupBy("doc").agg(F.collect_set("at").alias("at"))
-    return later.select("doc", joined_runs(F.col("at"), min_words).alias("cut")).union(copies)
+    firsts = found.groupBy("key", "passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    later = found.join(firsts.where("first < last").select("key", "passage", "first"), ["key", "passage"])
+    later = later.where(place > F.col("first")).select("doc", F.col("at").alias("start"), (F.col("at") + 1).alias("stop"))
+
+    starts = F.collect_set(F.struct("start", "stop"))
+    return alike.union(later).groupBy("doc").agg(joined_runs(starts, min_words).alias("cut")).union(copies)
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, removed: str | None = None) -> DataFrame:
@@ -154,7 +186,9 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, remov
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     keyed = docs.select(row, F.coalesce("text", F.lit("")).alias("text"), "doc_id").select("row", document_key())
-    joined = keyed.join(checkpointed(repeated_runs(docs, min_words)), "doc", "left")
+    cuts = stored(repeated_runs(docs, min_words), "repeats")
+    joined = listed(keyed, cuts).join(cuts, "doc", "left").select("row", "cut")
+    joined = joined.unionByName(listed(keyed, cuts, "left_anti").select("row"), allowMissingColumns=True)
     # Words with the white space behind them.
     words = F.split(F.ltrim(F.col("row.text"), F.lit(BLANKS)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
 
