@@ -46,20 +46,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, " "), ""), lambda w: F.hash(w))
 
 
-def fingerprints(words: Column, min_words: int) -> Column:
-    """The selected lines of a text (``key``).
+def together(hashes: Column, width: int, parts: int = 4) -> Column:
+    """Each value hashed with the ones ``width``, ``2 * width``, ... behind it."""
+    return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k * width) for k in range(1, parts)])))
 
-    Passages that start from word ``start`` up to ``stop`` have selected the line; ``around`` is a hash of all their words.
-    """
-
-    def ordered(w: Column) -> Column:
-        """One number orders lines by the hash of their first words, then by position."""
 
-        def number(x: Column, i: Column) -> Column:
-            first = F.xxhash64(x, *[F.get(w, i + k) for k in (1, 2, 3)])
-            return F.shiftleft(F.shiftrightunsigned(first, 32), 31).bitwiseOR(i.cast("long"))
+def fingerprints(phrases: Column, min_words: int) -> Column:
+    """The selected lines (``key``) of a text, given a hash of the four words from each one on.
 
-        return F.transform(w, number)
+    Passages that start from word ``start`` up to ``stop`` have selected the line; ``around`` is a hash of all their words.
+    """
 
     def least(reach: int, parts: int) -> Callable[[Column], Column]:
         return lambda v: F.transform(v, lambda x, i: F.least(x, *[F.get(v, i + k * reach) for k in range(1, parts)]))
@@ -72,37 +68,42 @@ def fingerprints(words: Column, min_words: int) -> Column:
         own, last = F.get(marks, k), F.get(marks, k - 1)
         return F.when(k == 0, 0).when(own < last, place(own) - WINDOW_LINES + 1).otherwise(place(last) + 1)
 
-    passages = F.size(words) - min_words + 1
+    passages = F.size(phrases) - min_words + 1
 
     def ranges(marks: Column) -> Column:
-        stop = lambda k: F.when(k + 1 < F.size(marks), start(marks, k + 1)).otherwise(passages)
-        return F.transform(
-            marks, lambda v, k: F.struct(place(v).alias("at"), start(marks, k).alias("start"), stop(k).alias("stop"))
-        )
+        def placed(v: Column, k: Column) -> Column:
+            stop = F.when(k + 1 < F.size(marks), start(marks, k + 1)).otherwise(passages)
+            return F.struct(place(v).alias("at"), start(marks, k).alias("start"), stop.alias("stop"))
 
-    def hashed(r: Column) -> Column:
-        line = F.slice(words, r["at"] + 1, F.lit(LINE_WORDS))
-        around = F.slice(words, r["start"] + 1, r["stop"] - r["start"] + min_words - 1)
-        return F.struct(F.xxhash64(line).alias("key"), F.xxhash64(around).alias("around"), r["start"], r["stop"])
+        return F.transform(marks, placed)
 
+    def hashed(r: Column) -> Column:
+        line = [F.get(phrases, r["at"] + k) for k in range(0, LINE_WORDS, 4)]
+        end = r["stop"] + min_words - 5  # where the last four words start
+        around = [F.get(phrases, F.least(r["start"] + k, end)) for k in range(0, WINDOW_LINES + min_words - 1, 4)]
+        around = F.xxhash64(r["stop"] - r["start"], *around)
+        return F.struct(F.xxhash64(*line).alias("key"), around.alias("around"), r["start"], r["stop"])
+
+    # One number orders lines by the hash of their first words, then by position.
+    ordered = F.transform(phrases, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 32), 31).bitwiseOR(i.cast("long")))
     # Minima of windows of 4, 16 and 32 lines.
-    minima = let(let(let(let(words, ordered), least(1, 4)), least(4, 4)), least(16, 2))
+    minima = let(let(let(ordered, least(1, 4)), least(4, 4)), least(16, 2))
     selected = F.array_distinct(F.slice(minima, F.lit(1), passages))
     return F.transform(let(selected, ranges), hashed)
 
 
 def passages(words: Column, ranges: Column, min_words: int) -> Column:
     """Every run of ``min_words`` words that starts in one of the ranges: the range's ``key``, the run's hash and first word."""
+    offsets = [*range(0, min_words - LINE_WORDS, LINE_WORDS), min_words - LINE_WORDS]  # of lines that cover the run
 
-    def hashed(r: Column) -> Column:
-        return F.transform(
-            F.sequence(r["start"], r["stop"] - 1),
-            lambda i: F.struct(
-                r["key"].alias("key"), F.xxhash64(F.slice(words, i + 1, F.lit(min_words))).alias("passage"), i.alias("at")
-            ),
-        )
+    def hashed(lines: Column) -> Column:
+        def run(r: Column, i: Column) -> Column:
+            passage = F.xxhash64(*[F.get(lines, i + k) for k in offsets])
+            return F.struct(r["key"].alias("key"), passage.alias("passage"), i.alias("at"))
+
+        return F.flatten(F.transform(ranges, lambda r: F.transform(F.sequence(r["start"], r["stop"] - 1), lambda i: run(r, i))))
 
-    return F.flatten(F.transform(ranges, hashed))
+    return let(together(together(words, 1), 4), hashed)
 
 
 def joined_runs(starts: Column, min_words: int) -> Column:
@@ -137,11 +138,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(document_key(), "text")
 
     def marked(words: Column) -> Column:
-        marks = F.when(F.size(words) >= min_words, fingerprints(words, min_words))
+        marks = let(together(words, 1), lambda phrases: fingerprints(phrases, min_words))
+        marks = F.when(F.size(words) >= min_words, marks)
         return F.struct(F.xxhash64(words).alias("content"), F.size(words).alias("n"), marks.alias("marks"))
 
-    marks = texts.select("doc", let(word_hashes(F.col("text")), marked).alias("m")).where("m.marks IS NOT NULL")
-    marks = stored(marks.select("doc", "m.*"), "fingerprints")
+    # Short texts are left out after writing: a filter before it would compute everything twice.
+    marks = stored(texts.select("doc", let(word_hashes(F.col("text")), marked).alias("found")), "fingerprints")
+    marks = marks.select("doc", "found.*").where("marks IS NOT NULL")
 
     # Of texts with the same words the first is compared with others; the rest are repeats as a whole.
     owners = marks.groupBy("content", "n").agg(F.min(F.struct("doc", "marks")).alias("first"))
@@ -164,7 +167,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     differing = stored(differing, "fingerprints")
     compared = listed(texts, differing).join(differing, "doc")
     found = let(word_hashes(F.col("text")), lambda words: passages(words, F.col("ranges"), min_words))
-    found = stored(compared.select("doc", F.inline(found)), "passages")
+    found = stored(compared.select("doc", found.alias("found")), "passages").select("doc", F.inline("found"))
     place = F.struct("doc", "at")
     firsts = found.groupBy("key", "passage").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     later = found.join(firsts.where("first < last").select("key", "passage", "first"), ["key", "passage"])
