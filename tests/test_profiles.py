@@ -1,6 +1,6 @@
 import pytest
 
-from storecast.plans import customer_sales, revisions
+from storecast.plans import customer_sales, retention, revisions
 from storecast.plans.weather import landed_weather
 from tests.conftest import assert_same_rows, data_dir, duck, scales
 
@@ -10,6 +10,7 @@ def test_profiles_match_sql(spark, scale):
     for query, sql in (
         (revisions.weather_run_revisions_from_landing, revisions.WEATHER_RUN_REVISIONS_SQL),
         (customer_sales.customer_sales_profile_from_landing, customer_sales.CUSTOMER_SALES_PROFILE_SQL),
+        (retention.customer_retention_by_month_from_landing, retention.CUSTOMER_RETENTION_BY_MONTH_SQL),
     ):
         got = query(spark, data_dir(scale))
         assert_same_rows(got, duck(scale).execute(sql).fetchall())
@@ -20,3 +21,14 @@ def test_one_run_has_no_revisions(spark):
     rows = landed_weather(spark, data_dir())
     last = rows.where("file_name LIKE 'all_weather%'").agg({"file_name": "max"}).first()[0]
     assert revisions.weather_run_revisions(rows.where(rows.file_name == last)).count() == 0
+
+
+def test_cohorts_have_a_row_for_months_without_buyers(spark):
+    rows = [(1, "2024-11-03"), (1, "2025-01-09"), (1, "2025-01-10"), (2, "2024-11-30"), (3, "2025-01-01")]
+    rows += [(None, "2025-05-01"), (4, None)]
+    sales = spark.createDataFrame(rows, "customer_id long, day string")
+    sales = sales.selectExpr("customer_id", "CAST(day AS TIMESTAMP_NTZ) AS created_at")
+    got = sorted((str(r.cohort), *r[1:]) for r in retention.customer_retention_by_month(sales).collect())
+    november = [("2024-11-01", 0, 2, 2, 1.0), ("2024-11-01", 1, 2, 0, 0.0), ("2024-11-01", 2, 2, 1, 0.5)]
+    assert got == [*november, ("2025-01-01", 0, 1, 1, 1.0)]
+    assert retention.customer_retention_by_month(sales.limit(0)).count() == 0
