@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from storecast.session import stored
 
 
-def _latest_first(df: DataFrame, key: str, latest: str, tie_columns: list[str] | None = None) -> list[Column]:
+def latest_first(df: DataFrame, key: str, latest: str, tie_columns: list[str] | None = None) -> list[Column]:
+    """Sort order that puts the row to keep first."""
     ties = tie_columns if tie_columns is not None else [c for c in df.columns if c not in (key, latest)]
     return [F.col(latest).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ties]
 
@@ -27,7 +28,7 @@ def with_superseded(df: DataFrame, key: str, latest: str, flag: str, spread: str
     value of ``spread``, a column of few values that has nothing to do with the
     others, so that a very frequent key is ranked by many tasks.
     """
-    order = _latest_first(df.drop(spread), key, latest)
+    order = latest_first(df.drop(spread), key, latest)
     ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(key, spread).orderBy(*order)))
     ranked = stored(ranked, "ranked")
     first = ranked.where("_rank = 1")
@@ -36,7 +37,7 @@ def with_superseded(df: DataFrame, key: str, latest: str, flag: str, spread: str
 
 
 def latest_per_key(df: DataFrame, key: str, latest: str, tie_columns: list[str] | None = None) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*_latest_first(df, key, latest, tie_columns))
+    w = Window.partitionBy(key).orderBy(*latest_first(df, key, latest, tie_columns))
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_rank", F.row_number().over(w))

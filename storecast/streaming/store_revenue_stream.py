@@ -1,30 +1,28 @@
 """Daily transactions and revenue per store, kept current from a row stream.
 
 Transaction rows may arrive in any order and weeks late; a later version of a
-transaction replaces the earlier one.  A stateful operator keyed by
-``transaction_id`` keeps each transaction's current winning row in the state
-store (same rule as the batch dedup: latest ``updated_at``, then smallest by
-the remaining columns) and emits, whenever the winner changes, a retraction of
-the old winner and an addition of the new one.  A ``foreachBatch`` sink folds
-those deltas into the per-store daily table, committing each micro-batch once.
-Revenue deltas are exact decimals, so retractions cancel without drift.
+transaction replaces the earlier one.  Each micro-batch is compared with the
+current rows of the transactions recorded so far (same rule as the batch dedup:
+latest ``updated_at``, then smallest by the remaining columns).  What changes is
+recorded first: new current rows, and the ones that they replace.  Then these
+changes are added to and taken off the per-store daily table.  Both steps are
+committed under the batch's key, so a retried micro-batch goes on where it
+stopped.  Revenue deltas are exact decimals, so retractions cancel without drift.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Iterator
-from decimal import Decimal
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storecast.sinks.versioned import VersionedTable
+from storecast.operators.dedup import latest_first
+from storecast.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from storecast.sinks.versioned import CommitLog, VersionedTable
 
 TX_SCHEMA = T.StructType(
     [
@@ -42,7 +40,6 @@ TX_SCHEMA = T.StructType(
 )
 TIE_COLUMNS = [f.name for f in TX_SCHEMA.fields if f.name not in ("transaction_id", "updated_at")]
 REVENUE_TYPE = T.DecimalType(38, 12)
-REVENUE_QUANTUM = Decimal("1e-12")
 DELTA_SCHEMA = T.StructType(
     [
         T.StructField("store_id", T.LongType()),
@@ -52,6 +49,8 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("d_terms", T.LongType()),
     ]
 )
+# Transaction rows that became current (1) or were replaced (-1).
+CHANGE_SCHEMA = T.StructType([*TX_SCHEMA.fields, T.StructField("sign", T.IntegerType())])
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("store_id", T.LongType()),
@@ -63,21 +62,6 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def _clean(value, dtype: T.DataType):
-    """A pandas cell as a plain Python value (None for missing)."""
-    if value is None or value is pd.NaT:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(dtype, T.LongType):
-        return int(value)
-    if isinstance(dtype, T.DoubleType):
-        return float(value)
-    if isinstance(dtype, T.TimestampNTZType):
-        return pd.Timestamp(value).to_pydatetime()
-    return value
-
-
 def _zero(dtype: T.DataType):
     if isinstance(dtype, (T.LongType, T.DoubleType)):
         return 0
@@ -87,7 +71,7 @@ def _zero(dtype: T.DataType):
 
 
 def rank_key(row: dict) -> tuple:
-    """Sort key of the winning-row rule: latest update first, then smallest, nulls last."""
+    """The winning-row rule for single rows: latest update first, then smallest, nulls last."""
     updated = row["updated_at"]
     key = [updated is None, -(updated - dt.datetime(1970, 1, 1)).total_seconds() if updated else 0.0]
     for f in TX_SCHEMA.fields:
@@ -97,45 +81,52 @@ def rank_key(row: dict) -> tuple:
     return tuple(key)
 
 
-def _delta(row: dict, sign: int) -> dict | None:
-    if row["store_id"] is None:
-        return None
-    q, p = row["quantity"], row["unit_price"]
-    term = q * p if q is not None and p is not None else None
-    created = row["created_at"]
-    return {
-        "store_id": row["store_id"],
-        "day": created.date() if created is not None else None,
-        "d_transactions": sign,
-        "d_revenue": (Decimal(term) * sign).quantize(REVENUE_QUANTUM) if term is not None else Decimal(0),
-        "d_terms": sign if term is not None else 0,
-    }
-
-
-def track_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one transaction's winning row; emit retract/add deltas when it changes."""
-    names = [f.name for f in TX_SCHEMA.fields]
-    current = dict(zip(names, state.get)) if state.exists else None
-    best = current
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            row = {f.name: _clean(rec[f.name], f.dataType) for f in TX_SCHEMA.fields}
-            if best is None or rank_key(row) < rank_key(best):
-                best = row
-    if best is None or best == current:
-        return
-    state.update(tuple(best[n] for n in names))
-    deltas = [d for d in (_delta(current, -1) if current else None, _delta(best, 1)) if d is not None]
-    if deltas:
-        yield pd.DataFrame(deltas, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def winner_deltas(transactions: DataFrame) -> DataFrame:
-    """Streaming deltas of the per-transaction winners (null ids are ignored)."""
-    return (
-        transactions.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .applyInPandasWithState(track_winner, DELTA_SCHEMA, TX_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def winner_changes(arrived: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Changes of the current row per transaction (null ids are ignored).
+
+    ``recorded`` holds every row that has been current before; the first of them
+    in the rule's order is the one that still is.
+    """
+    arrived = arrived.where(F.col("transaction_id").isNotNull())
+    ids = arrived.select("transaction_id").distinct()
+    if fits_broadcast(ids, DEFAULT_BROADCAST_ROWS):
+        recorded = recorded.join(F.broadcast(ids), "transaction_id", "left_semi")
+    rows = arrived.withColumn("_old", F.lit(0)).unionByName(recorded.withColumn("_old", F.lit(1)))
+    order = [*latest_first(rows, "transaction_id", "updated_at", TIE_COLUMNS), F.col("_old").desc()]
+    best_first = Window.partitionBy("transaction_id").orderBy(*order)
+    to_here = best_first.rowsBetween(Window.unboundedPreceding, 0)
+    ranked = rows.withColumn("_rank", F.row_number().over(best_first)).withColumn("_olds", F.sum("_old").over(to_here))
+    added = (F.col("_rank") == 1) & (F.col("_old") == 0)
+    replaced = (F.col("_rank") > 1) & (F.col("_old") == 1) & (F.col("_olds") == 1)
+    return ranked.withColumn("sign", F.when(added, 1).when(replaced, -1)).where("sign IS NOT NULL").select(*CHANGE_SCHEMA.names)
+
+
+def record_changes(daily: VersionedTable, batch: DataFrame, batch_key: str) -> DataFrame:
+    """Write the changes that a micro-batch makes, once per batch key; returns them."""
+    spark, root = daily.spark, f"{daily.root}/winners"
+    log = CommitLog(spark, root)
+    paths = {r["batch_key"]: r["path"] for r in log.entries().select("batch_key", "path").collect()}
+    if batch_key not in paths:
+        recorded = spark.createDataFrame([], CHANGE_SCHEMA)
+        if paths:
+            recorded = spark.read.schema(CHANGE_SCHEMA).parquet(*paths.values()).where("sign = 1")
+        path = f"{root}/changes/{uuid.uuid4().hex}"
+        winner_changes(batch, recorded.drop("sign")).write.parquet(path)
+        log.append(len(paths) + 1, path, batch_key, None)
+        paths[batch_key] = path
+    return spark.read.schema(CHANGE_SCHEMA).parquet(paths[batch_key])
+
+
+def change_deltas(changes: DataFrame) -> DataFrame:
+    """What each change adds to its store and day; rows without a store count nowhere."""
+    price, sign = F.nanvl("unit_price", F.lit(None).cast("double")), F.col("sign")
+    term = (F.col("quantity") * price).cast(REVENUE_TYPE)
+    return changes.where(F.col("store_id").isNotNull()).select(
+        "store_id",
+        F.to_date("created_at").alias("day"),
+        sign.cast("long").alias("d_transactions"),
+        F.when(term.isNull(), 0).when(sign > 0, term).otherwise(-term).cast(REVENUE_TYPE).alias("d_revenue"),
+        F.when(term.isNull(), 0).otherwise(sign).cast("long").alias("d_terms"),
     )
 
 
@@ -164,6 +155,12 @@ def fold_deltas(daily: VersionedTable, deltas: DataFrame, batch_key: str) -> Non
     daily.commit(merged, batch_key=batch_key)
 
 
+def add_transactions(daily: VersionedTable, batch: DataFrame, batch_key: str) -> None:
+    """Bring the daily table up to date with a micro-batch of transaction rows, once per batch key."""
+    if not daily.log.has_batch(batch_key):
+        fold_deltas(daily, change_deltas(record_changes(daily, batch, batch_key)), batch_key)
+
+
 def daily_revenue(daily: VersionedTable) -> DataFrame:
     """``store_id, day, transactions, revenue`` of the daily table."""
     return daily.read().select(
@@ -181,8 +178,8 @@ def start_store_revenue_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     stream = spark.readStream.schema(TX_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(transactions_dir)
-    writer = winner_deltas(stream).writeStream.foreachBatch(
-        lambda batch, epoch: fold_deltas(daily, batch, f"{checkpoint}-epoch-{epoch}")
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, epoch: add_transactions(daily, batch, f"{checkpoint}-epoch-{epoch}")
     ).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
