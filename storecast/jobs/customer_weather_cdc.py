@@ -14,7 +14,6 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +29,14 @@ from storecast.operators.merge import (
 from storecast.plans.customer_weather import CDC_SOURCE_COLUMNS, customer_weather_all
 from storecast.plans.raw import raw_customers, raw_customers_next
 from storecast.plans.weather import landed_weather, latest_combined_file, raw_weather
-from storecast.session import new_run_dir, stored
+from storecast.session import join_where_dealt, new_run_dir
 from storecast.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 DEFAULT_KEYS = ("customer_id", "weather_date", "location")
+# The column that the source's rows are dealt out by (see customer_weather_all).
+DEALT_BY = "customer_id"
 
 CDC_SCHEMA = T.StructType(
     [
@@ -86,6 +87,7 @@ class CustomerWeatherCdc:
         self.spark = spark
         self.keys = tuple(keys)
         self.table = VersionedTable(spark, root, CDC_SCHEMA)
+        join_where_dealt(spark)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -102,14 +104,12 @@ class CustomerWeatherCdc:
 
         Duplicate source keys fail the run before anything is written.
         """
-        source = cdc_source(customers, weather).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            check_unique_source(source, self.keys)
-            target, base = self.table.read_with_version()
-            merged = merge(target, source, self.keys, clock, CDC_SOURCE_COLUMNS)
-            return self.table.commit(merged, batch_key=batch_key, before_commit=before_commit, base_version=base)
-        finally:
-            source.unpersist()
+        # Read again for the check, which needs the keys only, as keeping all joined rows costs more.
+        source = cdc_source(customers, weather)
+        check_unique_source(source, self.keys)
+        target, base = self.table.read_with_version()
+        merged = merge(target, source, self.keys, clock, CDC_SOURCE_COLUMNS, DEALT_BY)
+        return self.table.commit(merged, batch_key=batch_key, before_commit=before_commit, base_version=base)
 
     def try_run(
         self,
@@ -132,14 +132,14 @@ class CustomerWeatherCdc:
 
 
 def _before_second_run(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
-    """The table committed by the first run, and the second run's source, both written once.
+    """The table committed by the first run, and the second run's source.
 
     A rejected first run leaves the table empty.
     """
     job = CustomerWeatherCdc(spark, new_run_dir(spark, "customer_weather_cdc"))
     weather = latest_combined_run(landed_weather(spark, landing))
     job.try_run(raw_customers(spark, landing), weather, FIRST_RUN)
-    return job.read(), stored(cdc_source(raw_customers_next(spark, landing), weather), "cdc_source")
+    return job.read(), cdc_source(raw_customers_next(spark, landing), weather)
 
 
 def customer_weather_cdc_job_from_landing(spark: SparkSession, landing: str) -> DataFrame:
@@ -157,19 +157,19 @@ def customer_weather_cdc_job_from_landing(spark: SparkSession, landing: str) ->
 
 def cdc_merge_insert_from_landing(spark: SparkSession, landing: str) -> DataFrame:
     target, second = _before_second_run(spark, landing)
-    return merge_inserts(target, second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS)
+    return merge_inserts(target, second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS, DEALT_BY)
 
 
 def cdc_merge_update_from_landing(spark: SparkSession, landing: str) -> DataFrame:
     target, second = _before_second_run(spark, landing)
     check_unique_source(second, DEFAULT_KEYS)
-    return merge_updates(target, second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS)
+    return merge_updates(target, second, DEFAULT_KEYS, SECOND_RUN, CDC_SOURCE_COLUMNS, DEALT_BY)
 
 
 def cdc_merge_upsert_from_landing(spark: SparkSession, landing: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     target, second = _before_second_run(spark, landing)
     check_unique_source(second, keys)
-    return merge(target, second, keys, SECOND_RUN, CDC_SOURCE_COLUMNS)
+    return merge(target, second, keys, SECOND_RUN, CDC_SOURCE_COLUMNS, DEALT_BY)
 
 
 def _source_sql(customers_sql: str) -> str:

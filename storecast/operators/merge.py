@@ -10,6 +10,10 @@ Rows with any null key bypass the join entirely: they can never match, and
 sending them through the shuffle would put all of them into one task.
 The remaining rows are matched with one full outer join on the keys, each side
 marked by a literal column because key columns themselves may be null.
+
+Where the source is dealt out by one of the keys already, as after
+``session.dealt_out`` and joins to broadcast tables, ``dealt_by`` names it: the
+target is then dealt out in the same way and the source stays where it is.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storecast.session import dealt_out
+
 AUDIT_COLUMNS = ["cdc_insert_timestamp", "cdc_update_timestamp", "cdc_operation"]
 HASH_COLUMN = "record_hash"
 INSERT = "INSERT"
@@ -62,8 +68,16 @@ def _as_inserts(source: DataFrame, data_columns: Sequence[str], clock: F.Column)
     )
 
 
-def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str], data_columns: Sequence[str]) -> DataFrame:
-    t = target.where(_all_keys_present(keys)).select(
+def _present(target: DataFrame, keys: Sequence[str], dealt_by: str | None) -> DataFrame:
+    """Target rows that can match, next to the source rows where these are dealt out already."""
+    rows = target.where(_all_keys_present(keys))
+    return dealt_out(rows, dealt_by) if dealt_by else rows
+
+
+def _matched(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], data_columns: Sequence[str], dealt_by: str | None
+) -> DataFrame:
+    t = _present(target, keys, dealt_by).select(
         *[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_target")
     )
     s = source.where(_all_keys_present(keys)).select(
@@ -74,11 +88,16 @@ def _matched(target: DataFrame, source: DataFrame, keys: Sequence[str], data_col
 
 
 def merge(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], clock: dt.datetime, data_columns: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    clock: dt.datetime,
+    data_columns: Sequence[str],
+    dealt_by: str | None = None,
 ) -> DataFrame:
     """The whole table after merging ``source`` into ``target`` at ``clock``."""
     now = F.lit(clock).cast("timestamp_ntz")
-    j = _matched(target, source, keys, data_columns)
+    j = _matched(target, source, keys, data_columns, dealt_by)
     in_t, in_s = F.col("_in_target").isNotNull(), F.col("_in_source").isNotNull()
     t_hash, s_hash = F.col(f"t_{HASH_COLUMN}"), F.col(f"s_{HASH_COLUMN}")
     insert = ~in_t
@@ -100,22 +119,32 @@ def merge(
 
 
 def merge_inserts(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], clock: dt.datetime, data_columns: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    clock: dt.datetime,
+    data_columns: Sequence[str],
+    dealt_by: str | None = None,
 ) -> DataFrame:
     """Source rows the merge inserts: keys with no match (null keys included)."""
     now = F.lit(clock).cast("timestamp_ntz")
     present = source.where(_all_keys_present(keys))
-    target_keys = target.where(_all_keys_present(keys)).select(*keys).distinct()
+    target_keys = _present(target.select(*keys), keys, dealt_by)
     new = present.join(target_keys, list(keys), "left_anti")
     return _as_inserts(new.unionByName(source.where(~_all_keys_present(keys))), data_columns, now)
 
 
 def merge_updates(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], clock: dt.datetime, data_columns: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    clock: dt.datetime,
+    data_columns: Sequence[str],
+    dealt_by: str | None = None,
 ) -> DataFrame:
     """Target rows the merge overwrites: matched keys with a differing non-null hash."""
     now = F.lit(clock).cast("timestamp_ntz")
-    j = _matched(target, source, keys, data_columns).where(
+    j = _matched(target, source, keys, data_columns, dealt_by).where(
         F.col("_in_target").isNotNull() & F.col("_in_source").isNotNull()
     )
     t_hash, s_hash = F.col(f"t_{HASH_COLUMN}"), F.col(f"s_{HASH_COLUMN}")

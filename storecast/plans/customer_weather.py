@@ -20,6 +20,7 @@ from storecast.operators.joins import join_small_side
 from storecast.plans import duckdb_sql as R
 from storecast.plans.raw import raw_customers
 from storecast.plans.weather import filter_by_coordinates, landed_weather, raw_weather
+from storecast.session import dealt_out
 
 # Coordinates of the city the analytics view is defined for (Berlin).
 CITY_LATITUDE = 52.52
@@ -49,8 +50,12 @@ def _join_on_day(customers: DataFrame, weather: DataFrame, distinct_rows: bool =
     w = weather.withColumnRenamed("date_col", "weather_date").withColumn("_day", F.to_date("weather_date"))
     if distinct_rows:
         # Distinct inputs give a distinct join, so repeats are removed before the
-        # join multiplies them by the number of locations.
-        c, w = c.distinct(), w.distinct()
+        # join multiplies them by the number of locations.  Customers are dealt out by
+        # their id here, so that later steps per customer need not move the joined rows.
+        # The id of nameless customers is a plain null, so that a filter on it drops them from the plan.
+        known = dealt_out(c.where("customer_id IS NOT NULL"), "customer_id")
+        nameless = c.where("customer_id IS NULL").withColumn("customer_id", F.lit(None).cast(c.schema["customer_id"].dataType))
+        c, w = known.distinct().unionByName(nameless.distinct()), w.distinct()
     return join_small_side(c, w, ["_day"], "inner").drop("_day")
 
 

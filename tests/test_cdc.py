@@ -96,3 +96,26 @@ def test_commit_refuses_a_moved_table(spark, scratch):
     with pytest.raises(ConcurrentCommitError):
         table.commit(spark.createDataFrame([(2,)], schema), base_version=base)
     assert [r["k"] for r in table.read().collect()] == [1]
+
+
+def test_merge_moves_customers_but_not_their_joined_rows(spark, scratch):
+    job = _job(spark, scratch)
+    weather = J.latest_combined_run(landed_weather(spark, data_dir()))
+    job.run(raw_customers(spark, data_dir()), weather, J.FIRST_RUN)
+    source = J.cdc_source(raw_customers_next(spark, data_dir()), weather)
+    merged = J.merge(job.read(), source, J.DEFAULT_KEYS, J.SECOND_RUN, J.CDC_SOURCE_COLUMNS, J.DEALT_BY)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "record_hash" in plan and "Join" in plan
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "_weather_date" in line or "s_customer_id" in line]
+
+
+def test_merge_gives_the_same_rows_however_the_source_lies(spark, scratch):
+    job = _job(spark, scratch)
+    weather = J.latest_combined_run(landed_weather(spark, data_dir()))
+    job.run(raw_customers(spark, data_dir()), weather, J.FIRST_RUN)
+    target = job.read()
+    source = J.cdc_source(raw_customers_next(spark, data_dir()), weather)
+    for merge in (J.merge, J.merge_inserts, J.merge_updates):
+        dealt, plain = (merge(target, source, J.DEFAULT_KEYS, J.SECOND_RUN, J.CDC_SOURCE_COLUMNS, by) for by in (J.DEALT_BY, None))
+        assert dealt.exceptAll(plain).count() == 0 and plain.exceptAll(dealt).count() == 0
