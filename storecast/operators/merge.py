@@ -69,9 +69,23 @@ def _as_inserts(source: DataFrame, data_columns: Sequence[str], clock: F.Column)
 
 
 def _present(target: DataFrame, keys: Sequence[str], dealt_by: str | None) -> DataFrame:
-    """Target rows that can match, next to the source rows where these are dealt out already."""
+    """Target rows that can match, next to the source rows where these are dealt out already.
+
+    Fingerprints are most of what a row takes in a shuffle, so they move as bytes
+    instead of hex text.  One that isn't lower-case hex moves as it is.
+    """
     rows = target.where(_all_keys_present(keys))
-    return dealt_out(rows, dealt_by) if dealt_by else rows
+    if not dealt_by:
+        return rows
+    if HASH_COLUMN not in rows.columns:
+        return dealt_out(rows, dealt_by)
+    text, packed = F.col(HASH_COLUMN), F.unhex(HASH_COLUMN)
+    is_hex = F.lower(F.hex(packed)).eqNullSafe(text)
+    others = [c for c in rows.columns if c != HASH_COLUMN]
+    moved = dealt_out(
+        rows.select(*others, F.when(is_hex, packed).alias("_bytes"), F.when(~is_hex, text).alias("_text")), dealt_by
+    )
+    return moved.select(*others, F.coalesce(F.lower(F.hex("_bytes")), "_text").alias(HASH_COLUMN))
 
 
 def _matched(

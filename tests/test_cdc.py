@@ -119,3 +119,20 @@ def test_merge_gives_the_same_rows_however_the_source_lies(spark, scratch):
     for merge in (J.merge, J.merge_inserts, J.merge_updates):
         dealt, plain = (merge(target, source, J.DEFAULT_KEYS, J.SECOND_RUN, J.CDC_SOURCE_COLUMNS, by) for by in (J.DEALT_BY, None))
         assert dealt.exceptAll(plain).count() == 0 and plain.exceptAll(dealt).count() == 0
+
+
+def test_merge_moves_fingerprints_as_bytes_and_keeps_their_text(spark):
+    first = dt.datetime(2025, 1, 1)
+    hashes = ["ab01" * 16, "AB01", "h1", "abc", "", None]
+    target = spark.createDataFrame(
+        [(i, "old", first, first, "INSERT", h) for i, h in enumerate(hashes)],
+        "k long, v string, cdc_insert_timestamp timestamp_ntz, cdc_update_timestamp timestamp_ntz, "
+        "cdc_operation string, record_hash string",
+    )
+    source = spark.createDataFrame([(0, "new", "ab01" * 16), (1, "new", "ab01")], "k long, v string, record_hash string")
+    merged = J.merge(target, source, ["k"], dt.datetime(2025, 2, 1), ["k", "v"], "k")
+    rows = [(r["v"], r["record_hash"]) for r in merged.orderBy("k").collect()]
+    assert rows == [("old", hashes[0]), ("new", "ab01")] + [("old", h) for h in hashes[2:]]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression") :]
+    assert "unhex(record_hash" in moved
