@@ -8,6 +8,10 @@ weather to every customer, the all-locations join gives every location's.
 Weather is the small side (days x locations x runs) and is broadcast after a
 bounded count; customers are never shuffled on the day key, which has only a
 few hundred values and can be heavily skewed.
+
+A joined row's fingerprint is the customer's followed by the weather row's.  Each
+is taken once, before the join, and the customer's part, the same for all
+locations, takes next to no room in compressed files and shuffles.
 """
 
 from __future__ import annotations
@@ -42,7 +46,20 @@ CDC_SOURCE_COLUMNS = [
 ]
 
 
-def _join_on_day(customers: DataFrame, weather: DataFrame, distinct_rows: bool = False) -> DataFrame:
+# Hex digits of the two parts of a joined row's fingerprint.  Weather rows are few (places
+# times days), so 64 bits tell them apart: two of a million are alike at odds of 1 to 10**7.
+CUSTOMER_DIGITS = 32
+WEATHER_DIGITS = 16
+
+
+def _with_fingerprint(df: DataFrame, name: str, digits: int) -> DataFrame:
+    """The rows with the leading digits of their SHA-256; the day of the join is no part of it."""
+    return df.withColumn(name, F.substring(record_hash([c for c in df.columns if c != "_day"]), 1, digits))
+
+
+def _join_on_day(
+    customers: DataFrame, weather: DataFrame, distinct_rows: bool = False, fingerprints: bool = False
+) -> DataFrame:
     c = customers.select(
         "customer_id", "city", "country", "postal_code", "card_number", "updated_at",
         F.to_date("updated_at").alias("_day"),
@@ -56,6 +73,9 @@ def _join_on_day(customers: DataFrame, weather: DataFrame, distinct_rows: bool =
         known = dealt_out(c.where("customer_id IS NOT NULL"), "customer_id")
         nameless = c.where("customer_id IS NULL").withColumn("customer_id", F.lit(None).cast(c.schema["customer_id"].dataType))
         c, w = known.distinct().unionByName(nameless.distinct()), w.distinct()
+    if fingerprints:
+        c = _with_fingerprint(c, "_customer_fingerprint", CUSTOMER_DIGITS)
+        w = _with_fingerprint(w, "_weather_fingerprint", WEATHER_DIGITS)
     return join_small_side(c, w, ["_day"], "inner").drop("_day")
 
 
@@ -75,7 +95,7 @@ def customer_weather_all(customers: DataFrame, weather: DataFrame, distinct_rows
     # Only columns of the result may tell rows apart; -0.0 equals 0.0 and must hash alike.
     zero = {c: F.when(F.col(c) == 0, F.abs(c)).otherwise(F.col(c)) for c in WEATHER_MEASURES}
     weather = weather.select("date_col", "location_name", *[value.alias(c) for c, value in zero.items()])
-    joined = _join_on_day(customers, weather, distinct_rows).select(
+    return _join_on_day(customers, weather, distinct_rows, fingerprints=True).select(
         "customer_id", "city", "country", "postal_code", "card_number", "updated_at", "weather_date",
         F.col("location_name").alias("location"),
         F.col("temperature_2m_mean").alias("weather_temp_mean"),
@@ -83,8 +103,8 @@ def customer_weather_all(customers: DataFrame, weather: DataFrame, distinct_rows
         F.col("temperature_2m_min").alias("weather_temp_min"),
         "weather_code",
         F.col("sunshine_duration").alias("weather_sunshine"),
+        F.concat("_customer_fingerprint", "_weather_fingerprint").alias("record_hash"),
     )
-    return joined.withColumn("record_hash", record_hash(CDC_SOURCE_COLUMNS))
 
 
 def customer_weather_city_from_landing(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,9 +1,13 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from storecast.plans.customer_weather import (
+    CUSTOMER_DIGITS,
     CUSTOMER_WEATHER_ALL_SQL,
     CUSTOMER_WEATHER_CITY_SQL,
+    customer_weather_all,
     customer_weather_all_from_landing,
     customer_weather_city_from_landing,
 )
@@ -29,3 +33,20 @@ def test_city_view_broadcasts_weather(spark):
     df = customer_weather_city_from_landing(spark, data_dir())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_fingerprints_share_the_customers_part(spark):
+    """Only the weather's part is new in each row, which keeps files of all pairs small."""
+    customers = spark.createDataFrame(
+        [(i, "c", "x", "1", "n", dt.datetime(2024, 1, 1)) for i in (1, 2)],
+        "customer_id long, city string, country string, postal_code string, card_number string, updated_at timestamp_ntz",
+    )
+    weather = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 1), f"place {i}", 1.0, 2.0, 0.0, 3.0, 4.0) for i in range(20)],
+        "date_col timestamp_ntz, location_name string, temperature_2m_mean double, temperature_2m_max double, "
+        "temperature_2m_min double, weather_code double, sunshine_duration double",
+    )
+    hashes = [r["record_hash"] for r in customer_weather_all(customers, weather).collect()]
+    assert len(set(hashes)) == 40
+    assert len({h[:CUSTOMER_DIGITS] for h in hashes}) == 2
+    assert len({h[CUSTOMER_DIGITS:] for h in hashes}) == 20
