@@ -57,6 +57,16 @@ def _with_fingerprint(df: DataFrame, name: str, digits: int) -> DataFrame:
     return df.withColumn(name, F.substring(record_hash([c for c in df.columns if c != "_day"]), 1, digits))
 
 
+def _by_day(customers: DataFrame) -> DataFrame:
+    """Customers in order of their day within each partition, which the joined rows keep.
+
+    Neighbouring customers then come with the same weather rows, so files of joined rows
+    compress far better.  Spark leaves out a sort right before a join; the filter, which
+    lets every row through, keeps it.
+    """
+    return customers.sortWithinPartitions("_day", "customer_id").where(F.monotonically_increasing_id() >= 0)
+
+
 def _join_on_day(
     customers: DataFrame, weather: DataFrame, distinct_rows: bool = False, fingerprints: bool = False
 ) -> DataFrame:
@@ -72,7 +82,7 @@ def _join_on_day(
         # The id of nameless customers is a plain null, so that a filter on it drops them from the plan.
         known = dealt_out(c.where("customer_id IS NOT NULL"), "customer_id")
         nameless = c.where("customer_id IS NULL").withColumn("customer_id", F.lit(None).cast(c.schema["customer_id"].dataType))
-        c, w = known.distinct().unionByName(nameless.distinct()), w.distinct()
+        c, w = _by_day(known.distinct()).unionByName(nameless.distinct()), w.distinct()
     if fingerprints:
         c = _with_fingerprint(c, "_customer_fingerprint", CUSTOMER_DIGITS)
         w = _with_fingerprint(w, "_weather_fingerprint", WEATHER_DIGITS)

@@ -50,3 +50,24 @@ def test_fingerprints_share_the_customers_part(spark):
     assert len(set(hashes)) == 40
     assert len({h[:CUSTOMER_DIGITS] for h in hashes}) == 2
     assert len({h[CUSTOMER_DIGITS:] for h in hashes}) == 20
+
+
+def test_joined_rows_come_day_by_day(spark):
+    """Rows with the same weather lie together, which keeps files of all pairs small."""
+    days = [dt.datetime(2024, 1, 1 + i) for i in range(5)]
+    customers = spark.createDataFrame(
+        [(i, "c", "x", "1", "n", days[i % 5]) for i in range(200)],
+        "customer_id long, city string, country string, postal_code string, card_number string, updated_at timestamp_ntz",
+    )
+    weather = spark.createDataFrame(
+        [(day, f"place {i}", 1.0, 2.0, 0.0, 3.0, 4.0) for day in days for i in range(3)],
+        "date_col timestamp_ntz, location_name string, temperature_2m_mean double, temperature_2m_max double, "
+        "temperature_2m_min double, weather_code double, sunshine_duration double",
+    )
+    rows = customer_weather_all(customers, weather, distinct_rows=True)
+    for source in (rows, rows.where("customer_id IS NOT NULL")):
+        placed = source.select(F.spark_partition_id().alias("part"), "weather_date").collect()
+        assert len(placed) == 600
+        for part in {r["part"] for r in placed}:
+            found = [r["weather_date"] for r in placed if r["part"] == part]
+            assert found == sorted(found)
