@@ -28,17 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm.components import connected_components
-from storecast.llm.id_bitmap import bit_of, bitmap_of, is_marked, marked
+from storecast.llm.id_bitmap import ByteTable, bit_of, bitmap_of, is_marked, marked
 from storecast.session import checkpointed
 
 ORDERS = 3
-MAX_WORDS_CACHED = 1 << 20
+MAX_WORDS_CACHED = 1 << 18
 # Shared n-grams are ordered by a table with one byte a slot (16 MB).  About so many of them are entered, the most
 # shared ones; others, and those that meet in a slot, are ordered less well, which costs time but never a link.
 MAX_POPULAR = 1 << 22
 SLOTS = 1 << 24
 SLOTS_PER_ROW = 1 << 16
-MAX_COUNTED = 1 << 20  # by a task at a time
+MAX_COUNTED = 1 << 19  # by a task at a time
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -116,7 +116,7 @@ def slot_row(rows: pd.DataFrame) -> pd.DataFrame:
 class Orders:
     """Several total orders of all n-grams: rarely seen ones first, ties by a hash of each order's own."""
 
-    shared: np.ndarray  # by slot, twice the logarithm of the number of documents that share an n-gram
+    shared: ByteTable  # by slot, twice the logarithm of the number of documents that share an n-gram
 
     @staticmethod
     def of(counts: DataFrame) -> Orders:
@@ -136,7 +136,7 @@ class Orders:
         for row in parts.applyInPandas(slot_row, "part long, levels binary").collect():
             start = row["part"] * SLOTS_PER_ROW
             shared[start : start + SLOTS_PER_ROW] = np.frombuffer(row["levels"], np.uint8)
-        return Orders(shared)
+        return Orders(ByteTable(shared))
 
     def prefix(self, ngrams: np.ndarray, percent: int, order: int) -> np.ndarray:
         """The first n-grams of a set, in order: one more than it can lack of those of another that is alike enough."""
@@ -144,7 +144,7 @@ class Orders:
         if not size:
             return ngrams
         rank = mix(ngrams + np.uint64(order)) >> np.uint64(8)
-        rank |= self.shared[ngrams % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)
+        rank |= self.shared.values[ngrams % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)
         last = size + (-percent * size // 100)
         first = rank <= np.partition(rank, last)[last]  # equal ranks at the end all belong
         return ngrams[first][np.lexsort((ngrams[first], rank[first]))]
@@ -155,12 +155,13 @@ def arrays(ids: pd.Series, name: str, values: list[np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"id": ids, name: pd.Series(values, ids.index, dtype=object)})
 
 
-def first_prefixes(width: int, percent: int, orders: Orders):
-    """Per document the size of its set and its prefix under the first order."""
+def first_prefixes(width: int, percent: int, orders: Orders, wanted: ByteTable):
+    """Per wanted document the size of its set and its prefix under the first order."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
         for batch in batches:
+            batch = batch[marked(wanted, batch["bit"].to_numpy())]
             sets = [shingler.shingles(text) for text in batch["text"]]
             found = [orders.prefix(ngrams, percent, 0).view(np.int64) for ngrams in sets]
             yield arrays(batch["doc_id"], "first", found).assign(n=[len(ngrams) for ngrams in sets])
@@ -168,7 +169,7 @@ def first_prefixes(width: int, percent: int, orders: Orders):
     return run
 
 
-def other_prefixes(width: int, percent: int, orders: Orders, wanted: np.ndarray):
+def other_prefixes(width: int, percent: int, orders: Orders, wanted: ByteTable):
     """Per wanted document the size of its set and 32-bit hashes of its prefixes under the other orders."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,7 +185,7 @@ def other_prefixes(width: int, percent: int, orders: Orders, wanted: np.ndarray)
     return run
 
 
-def shingle_sets(width: int, wanted: np.ndarray):
+def shingle_sets(width: int, wanted: ByteTable):
     """The whole sets of wanted documents."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,7 +246,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = texts.where("doc_id is not null").withColumn("bit", bit_of(F.col("doc_id").cast("long")))
 
     # Prefix n-grams that several classes share, with the smallest class of each.
-    first = checkpointed(texts.mapInPandas(first_prefixes(width, percent, orders), "id long, first array<long>, n int"))
+    found = first_prefixes(width, percent, orders, bitmap_of(classes, "id"))
+    first = checkpointed(texts.mapInPandas(found, "id long, first array<long>, n int"))
     common = first.select(F.explode("first").alias("ngram")).groupBy("ngram").count().where("count > 1")
     posted = first.select("id", "n", F.posexplode("first").alias("place", "ngram"))
     posted = posted.where(is_marked(bitmap_of(common, "ngram"), "ngram"))
